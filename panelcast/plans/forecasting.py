@@ -266,3 +266,71 @@ def product_ridge_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = rollup.product_month_panel(tables.order_lines(spark, base_dir))
     return ridge_forecast(panel, ["product_id"], F.col("product_id").cast("string"), spark,
                           "product_ridge_forecast")
+
+
+# -- tuning and backtests ----------------------------------------------------
+
+ALPHAS = [0.1, 1.0, 10.0, 100.0, 1000.0]
+BACKTEST_CUTOFFS = [dt.date(2024, m, 1) for m in range(1, 11)]
+
+
+def ridge_alpha_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean validation rmse of each ridge penalty over expanding monthly folds.
+
+    All 4 folds x 5 penalties come from the same two aggregate passes (the
+    fold is a grouping column); validation scoring joins the 20-row
+    coefficient table by broadcast.
+    """
+    _f, train = _train_features(spark, base_dir, "ridge_alpha_search")
+    folds = splits.expanding_folds_by_period(train).persist()
+    fit_rows = folds.filter(F.col("role") == "train")
+    models = ridge.fit_ridge_groups(fit_rows, ALPHAS, group="fold")
+    coef_rows = [(int(g), float(a), float(m.raw_intercept), [float(c) for c in m.raw_coef])
+                 for (g, a), m in models.items()]
+    coefs = spark.createDataFrame(coef_rows, "fold int, alpha double, intercept double, "
+                                             "coef array<double>")
+    val = folds.filter(F.col("role") == "validate").join(F.broadcast(coefs), "fold")
+    err = (val.withColumn("e", F.col("revenue") - ridge.grouped_prediction())
+           .groupBy("alpha", "fold").agg(F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")))
+    wide = (err.groupBy("alpha").pivot("fold", [0, 1, 2, 3]).agg(F.first("rmse"))
+            .select("alpha", *[F.col(str(i)).alias(f"fold_rmse_{i}") for i in range(4)]))
+    mean = sum(F.col(f"fold_rmse_{i}") for i in range(4)) / 4
+    from pyspark.sql import Window
+    best = F.row_number().over(Window.orderBy(F.col("mean_rmse").asc_nulls_last(), "alpha")) == 1
+    return wide.withColumn("mean_rmse", mean).withColumn("is_best", best)
+
+
+def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refit ridge at every monthly cutoff and forecast 1-3 months ahead.
+
+    Each feature row is copied to the cutoffs it precedes with ``explode``
+    (no join); the ten fits share two grouped aggregate passes; origins,
+    carry-mode features and predictions are computed per (cutoff, category).
+    """
+    t = materialize(spark, "rolling_origin_backtest", panel=category_panel(spark, base_dir))
+    features = feat.feature_table(t["panel"])
+    cut = F.explode(F.filter(F.array(*[F.lit(c) for c in BACKTEST_CUTOFFS]),
+                             lambda c: F.col("period") < c)).alias("cutoff")
+    history = features.select(cut, *features.columns).persist()
+    models = ridge.fit_ridge_groups(history, [ALPHA], group="cutoff")
+    coefs = ridge.grouped_coefficients(spark, models, "cutoff", "date")
+    keys = ["cutoff", "category"]
+    future = fc.future_features_carry(history, HORIZON, keys)
+    pred = future.join(F.broadcast(coefs), "cutoff").select(
+        "cutoff", "category", "h", F.col("period").alias("target_period"),
+        ridge.grouped_prediction().alias("forecast"))
+    actual = t["panel"].select("category", F.col("period").alias("target_period"),
+                               F.col("revenue").cast("double").alias("actual"))
+    return pred.join(actual, ["category", "target_period"], "left").select(
+        "cutoff", "category", "h", "target_period", "forecast", "actual")
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    bt = rolling_origin_backtest(spark, base_dir).filter(F.col("actual").isNotNull())
+    return error_metrics(bt, ["h"], "actual", "forecast", with_r2=False)
+
+
+def forecast_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ridge forecast as a cross table: one row per category, one column
+    per forecast month."""
+    return fc.forecast_pivot(ridge_forecast_run(spark, base_dir))

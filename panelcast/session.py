@@ -8,6 +8,7 @@ Library code never invents a machine-local folder; callers that run locally
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,19 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, raising if unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Return the shared checkpoint folder of the session.
+
+    On a cluster the setting must be present. Only a local-mode session (one
+    machine, where local disk is the shared disk) gets a fresh folder of its
+    own when the setting is absent.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_KEY} to a shared folder before running panelcast jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} to a shared folder before running panelcast jobs")
+        root = tempfile.mkdtemp(prefix="panelcast-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
