@@ -53,3 +53,27 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelcast`` importable in executor Python workers.
+
+    Only jobs that run Python on executors (the stateful streaming operator)
+    need this. The package folder is zipped once per application into the
+    checkpoint root and added with ``addPyFile``; where the package is already
+    installed on the executors this is harmless.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/panelcast-lib-{app}"
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "panelcast")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

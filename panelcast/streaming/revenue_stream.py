@@ -12,6 +12,7 @@ still open.
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal
 
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelcast.functions.labels import category_key
+from panelcast.session import ship_package
 from panelcast.sources.tables import ORDER_LINE_SCHEMA
 
 TOTALS_SCHEMA = T.StructType([
@@ -62,8 +64,7 @@ def _accumulate(key, batches, state):
         return
     cents, n, dl = state.get if state.exists else (0, 0, None)
     for pdf in batches:
-        rev = pdf["net_revenue"].dropna()
-        cents += int(sum(int(Decimal(v) * 100) for v in rev))
+        cents += int(sum(pdf["net_revenue"].dropna(), Decimal(0)) * 100)
         n += len(pdf)
         dl = int(pd.Timestamp(pdf["deadline"].iloc[0]).value // 1_000_000)
     state.update((cents, n, dl))
@@ -76,21 +77,45 @@ def start_revenue_stream(spark: SparkSession, source_dir: str, totals_path: str,
                          watermark_delay: str = "1 day",
                          max_files: int | None = None) -> list[StreamingQuery]:
     """Start the totals stream and the late-lines stream; returns both queries."""
+    ship_package(spark)
     reader = spark.readStream.schema(ORDER_LINE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = classified_lines(reader.parquet(source_dir), allowance_days)
-    on_time = (lines.filter(F.col("loaded_at") < F.col("deadline"))
-               .withWatermark("loaded_at", watermark_delay)
+    # The watermark is taken over every landed line, late ones included: the
+    # arrival clock must keep moving even when only late lines arrive.
+    on_time = (lines.withWatermark("loaded_at", watermark_delay)
+               .filter(F.col("loaded_at") < F.col("deadline"))
                .dropDuplicatesWithinWatermark(["line_id"]))
     totals = (on_time.groupBy("category", "year", "month")
               .applyInPandasWithState(_accumulate, TOTALS_SCHEMA, STATE_SCHEMA, "append",
                                       GroupStateTimeout.EventTimeTimeout))
+    # A processing-time trigger (not availableNow) so that Spark also runs the
+    # no-data batches that fire event-time timeouts after the input is read.
     q_totals = (totals.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", f"{checkpoint}/totals")
-                .trigger(availableNow=True).start(totals_path))
+                .trigger(processingTime="1 second").start(totals_path))
     late = lines.filter(F.col("loaded_at") >= F.col("deadline"))
     q_late = (late.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint}/late")
               .trigger(availableNow=True).start(late_path))
     return [q_totals, q_late]
+
+
+def drain(query: StreamingQuery, settle_seconds: float = 5.0) -> None:
+    """Process everything available, let due timeouts fire, then stop.
+
+    After the input is consumed Spark runs one more (no-data) batch when the
+    watermark has passed some month's deadline; this waits for that batch, or
+    for ``settle_seconds`` without one, before stopping the query.
+    """
+    query.processAllAvailable()
+    seen = query.lastProgress["batchId"] if query.lastProgress else -1
+    waited = 0.0
+    while waited < settle_seconds:
+        p = query.lastProgress
+        if p is not None and p["batchId"] > seen and p["numInputRows"] == 0:
+            break
+        time.sleep(0.25)
+        waited += 0.25
+    query.stop()
