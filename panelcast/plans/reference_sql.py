@@ -388,6 +388,21 @@ keyed AS (SELECT *, nullif(lower(regexp_replace(nfc_normalize(category), '^\\s+|
 SELECT ckey AS category, year, month, """ + _MEASURES + """
 FROM keyed WHERE ckey IS NOT NULL GROUP BY ckey, year, month""")
 
+PANEL_OVER_CURRENT_LINES_SQL = ("WITH " + _UPSERT.format(lines_filter="", changes_filter="")
+                                + """,
+keyed AS (SELECT *, nullif(lower(regexp_replace(nfc_normalize(category), '^\\s+|\\s+$', '', 'g')),
+          '') AS ckey FROM current_lines)
+SELECT ckey AS category, year, month, """ + _MEASURES + """
+FROM keyed WHERE ckey IS NOT NULL GROUP BY ckey, year, month""")
+
+ON_TIME_REVENUE_SQL = f"""WITH {_LINES},
+d AS (SELECT *, epoch(CAST(make_date(year, month, 1) + INTERVAL 1 MONTH AS TIMESTAMP))
+              + 30 * 86400 AS deadline
+      FROM keyed WHERE ckey IS NOT NULL)
+SELECT ckey AS category, year, month,
+  CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(28,2)) AS revenue, count(*) AS n_lines
+FROM d WHERE epoch(loaded_at) < deadline GROUP BY ckey, year, month"""
+
 CHANGE_FEED_AUDIT_SQL = """
 WITH d AS (SELECT change_id, any_value(line_id) AS line_id, any_value(op) AS op,
              any_value(changed_at) AS changed_at, count(*) AS copies
