@@ -37,11 +37,11 @@ def is_nov_dec(month: Column) -> Column:
 
 
 def carried_is_q4(month: Column) -> Column:
-    """Fourth-quarter flag of the original forecast script: floor(m/3)+1 == 4.
+    """Fourth-quarter flag of the legacy forecast definitions: floor(m/3)+1 == 4.
 
     That test is true for September to November, not October to December;
     it is kept for the carry-mode future features, which reproduce the
-    original forecasts.
+    legacy forecasts.
     """
     return F.when(F.floor(month / 3) + 1 == 4, 1).otherwise(0).cast("int")
 

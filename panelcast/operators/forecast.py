@@ -4,7 +4,7 @@ The origin ``T`` of a series is its last feature row. The horizon is the
 1st..3rd calendar month after ``T``. Two ways to build the features of those
 future months:
 
-* ``carry`` reproduces the original forecasting script: history features are
+* ``carry`` reproduces the legacy forecast definitions: history features are
   read off the origin row with the lags shifted by one (so lag 6 becomes the
   origin's lag 3), the means, growth and covariate lags are the origin's own
   (ending one row before ``T``), and the fourth-quarter flag uses
@@ -70,7 +70,7 @@ FUTURE_COLUMNS = ["h", "period_label", *FEATURES]
 
 def future_features_carry(features: DataFrame, horizon: int = 3,
                           keys: list[str] | None = None) -> DataFrame:
-    """Future-month features carried from the origin row (original behaviour)."""
+    """Future-month features carried from the origin row (legacy definitions)."""
     keys = keys or ["category"]
     latest = latest_observation(features, keys)
     steps = horizon_periods(latest, horizon, keys)

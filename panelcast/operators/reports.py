@@ -1,4 +1,4 @@
-"""Model comparison and report tables (the charts of the original run, as data)."""
+"""Model comparison and report tables (comparison charts, as data)."""
 
 from __future__ import annotations
 

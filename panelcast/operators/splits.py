@@ -57,8 +57,8 @@ def _assign(df: DataFrame, pos: str, n: int, n_splits: int) -> DataFrame:
 
 def expanding_folds_by_row(train: DataFrame, n_splits: int = 4,
                            keys: list[str] | None = None) -> DataFrame:
-    """Folds over the stacked row order (series after series), as the original
-    tuning did. Such folds may train on late months of one series and validate
+    """Folds over the stacked row order (series after series), the legacy tuning
+    layout. Such folds may train on late months of one series and validate
     on early months of another."""
     keys = keys or ["category"]
     pos = series_positions(train, keys)

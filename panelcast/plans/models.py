@@ -1,6 +1,6 @@
 """Tree-model jobs and the full model comparison run.
 
-The comparison follows the original run: ridge (alpha 10, standardised), a
+The comparison run fits ridge (alpha 10, standardised), a
 300-tree random forest and boosted trees chosen by a 32-candidate grid search
 on four expanding folds and refitted on all training rows; train and test
 metrics per model; the winner by lowest test rmse (ties: ridge, forest,
@@ -45,7 +45,7 @@ def _boosted(spark, base_dir, job):
 
 
 def boosted_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted trees with the original chosen parameters; every row scored."""
+    """Boosted trees with the standard chosen parameters; every row scored."""
     features, model = _boosted(spark, base_dir, "boosted_trees_fit")
     return _score_all(model, features)
 
