@@ -53,17 +53,22 @@ def monthly_rollup(lines: DataFrame, keys: list[str]) -> DataFrame:
                     *PANEL_MEASURES))
 
 
-def keyed_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Deduplicated lines with the normalised ``category`` key; null keys dropped."""
-    cols = ["category", "year", "month"] + MEASURE_INPUTS + (extra or [])
-    unique = distinct_lines(lines, cols)
+def keyed_lines(lines: DataFrame, extra: list[str] | None = None,
+                unique: bool = False) -> DataFrame:
+    """Deduplicated lines with the normalised ``category`` key; null keys dropped.
+
+    Pass ``unique=True`` when ``lines`` already holds one row per line (a merge
+    result) to skip the deduplication shuffle.
+    """
+    cols = ["line_id", "category", "year", "month"] + MEASURE_INPUTS + (extra or [])
+    unique = lines.select(*cols) if unique else distinct_lines(lines, cols)
     return (unique.withColumn("category", category_key(F.col("category")))
             .filter(F.col("category").isNotNull()))
 
 
-def monthly_panel(lines: DataFrame) -> DataFrame:
+def monthly_panel(lines: DataFrame, unique: bool = False) -> DataFrame:
     """Category panel: one row per normalised category and booking month."""
-    return monthly_rollup(keyed_lines(lines), ["category"])
+    return monthly_rollup(keyed_lines(lines, unique=unique), ["category"])
 
 
 def store_month_panel(lines: DataFrame) -> DataFrame:

@@ -37,4 +37,4 @@ def panel_as_of(spark: SparkSession, base_dir: str, instant: dt.datetime = AS_OF
     ts = F.lit(instant).cast("timestamp")
     lines = tables.order_lines(spark, base_dir).filter(F.col("loaded_at") < ts)
     changes = tables.order_changes(spark, base_dir).filter(F.col("changed_at") < ts)
-    return rollup.monthly_panel(merge.upsert(lines, changes))
+    return rollup.monthly_panel(merge.upsert(lines, changes), unique=True)

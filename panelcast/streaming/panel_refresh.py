@@ -31,7 +31,7 @@ def _keys(df: DataFrame) -> DataFrame:
 def build(spark: SparkSession, lines: DataFrame, state_path: str, panel_path: str) -> None:
     """Initial load: the line-state table and the panel over the landed lines."""
     state_table.create(lines, state_path)
-    panel = rollup.monthly_panel(state_table.current(spark, state_path))
+    panel = rollup.monthly_panel(state_table.current(spark, state_path), unique=True)
     panel.write.mode("overwrite").parquet(panel_path)
 
 
@@ -47,7 +47,7 @@ def refresh(spark: SparkSession, events: DataFrame, state_path: str, panel_path:
     touched = _keys(old).unionByName(_keys(new)).distinct().checkpoint(eager=True)
     state_table.merge(spark, state_path, events)
     lines = state_table.current(spark, state_path)
-    keyed = rollup.keyed_lines(lines).join(F.broadcast(touched), KEY, "left_semi")
+    keyed = rollup.keyed_lines(lines, unique=True).join(F.broadcast(touched), KEY, "left_semi")
     fresh = rollup.monthly_rollup(keyed, ["category"])
     kept = spark.read.parquet(panel_path).join(F.broadcast(touched), KEY, "left_anti")
     panel = kept.unionByName(fresh).checkpoint(eager=True)
