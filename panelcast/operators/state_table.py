@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.merge import apply_changes, current_lines, initial_state
 from panelcast.session import checkpoint_root
 
+# Buckets of the state table; choose it so that one bucket is a few hundred MB.
 DEFAULT_BUCKETS = 64
 
 
@@ -27,7 +28,8 @@ def bucket_of(line_id, buckets: int):
 def create(lines: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Load landed lines (one row per line) as the initial state table."""
     state = initial_state(lines).withColumn("bucket", bucket_of(F.col("line_id"), buckets))
-    state.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    # One writer task per bucket: each bucket folder gets one file, not one per task.
+    state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +54,7 @@ def merge(spark: SparkSession, path: str, changes: DataFrame,
     # Reading and overwriting the same table needs the new state materialised
     # first; a reliable checkpoint also makes a retried write start from it.
     merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def current(spark: SparkSession, path: str) -> DataFrame:
