@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +22,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     On a cluster the setting must be present. Only a local-mode session (one
-    machine, where local disk is the shared disk) gets a fresh folder of its
-    own when the setting is absent.
+    machine, where local disk is the shared disk) falls back to a folder below
+    the warehouse when the setting is absent.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a shared folder before running panelcast jobs")
-        root = tempfile.mkdtemp(prefix="panelcast-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -59,21 +61,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``panelcast`` importable in executor Python workers.
+    """Make this package importable in the Python workers of every executor.
 
-    Only jobs that run Python on executors (the stateful streaming operator)
-    need this. The package folder is zipped once per application into the
-    checkpoint root and added with ``addPyFile``; where the package is already
-    installed on the executors this is harmless.
+    The package's files are zipped once per application on the driver, and
+    ``addPyFile`` serves them to the executors. Where the package is already
+    installed there, this changes nothing.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import os
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_root(spark)}/panelcast-lib-{app}"
-    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "panelcast")
-    spark.sparkContext.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="panelcast-lib-")) / "panelcast.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as target:
+        for file in sorted(package.rglob("*.py")):
+            target.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)
