@@ -33,6 +33,9 @@ BAND = 4
 CLUSTER_SHARE = 0.45
 #: Shingles that a task compares at once.
 BLOCK_SHINGLES = 2_000_000
+#: Texts that a task compares at once.
+BLOCK_TEXTS = 1000
+_STRIP = 1 << 14
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -121,7 +124,7 @@ class _Forest:
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections, from products of the membership matrix in strips."""
+    """Sizes of the intersections of each set with the later ones, from bit sets of shared members."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     values, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = np.cumsum(times > 1) - 1
@@ -129,13 +132,15 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     owner, member = owner[pick], shared[member[pick]]
     order = np.argsort(member, kind="stable")
     owner, member = owner[order], member[order]
-    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = 4096
-    for low in range(0, int(member[-1]) + 1 if len(member) else 0, width):
-        a, b = np.searchsorted(member, (low, low + width))
-        strip = np.zeros((len(sets), width), dtype=np.float32)
-        strip[owner[a:b], member[a:b] - low] = 1
-        out += strip @ strip.T
+    out = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    wide = int(member[-1]) + 1 if len(member) else 0
+    for low in range(0, wide, _STRIP):
+        a, b = np.searchsorted(member, (low, low + _STRIP))
+        flags = np.zeros((len(sets), -(-min(_STRIP, wide - low) // 64) * 64), dtype=np.uint8)
+        flags[owner[a:b], member[a:b] - low] = 1
+        bits = np.packbits(flags, axis=1).view(np.uint64)
+        for i in range(len(sets) - 1):
+            out[i, i + 1:] += np.bitwise_count(bits[i] & bits[i + 1:]).sum(axis=1, dtype=np.int64)
     return out
 
 
@@ -188,7 +193,8 @@ def _confirmed_links(documents: DataFrame, sketches: DataFrame, text: str, id_co
     """Links ``a``, ``b`` between sets whose full similarity reaches the threshold."""
     clusters = saved(_clusters(sketches), "near-clusters")
     weights = (clusters.join(sketches.select(F.col("id").alias("node"), "n_shingles"), "node")
-               .groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+               .groupBy("component").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS))
+                    .cast("int").alias("blocks")))
     members = saved(clusters.join(weights, "component").select(
         F.col("node").alias(id_column), "component", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "near-members")
