@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.frames import saved, sized
 from panelcast.llm.text import in_pieces
-from panelcast.llm.tokens import encoder, read_definition
+from panelcast.llm.tokens import PIECE_BYTES, encoder, read_definition
 from panelcast.session import ship_package
 
 
@@ -111,11 +111,11 @@ def cut(documents: DataFrame, tokenizer: str, text: str, id_column: str, end_id:
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             at = 0
-            for texts in in_pieces(batch.column(1)):
+            for texts in in_pieces(batch.column(1), PIECE_BYTES):
                 doc_ids = batch.column(0).slice(at, len(texts)).to_pylist()
                 at += len(texts)
                 rows = []
-                for doc_id, ids in zip(doc_ids, encoder(definition.value).encode(texts.to_pylist())):
+                for doc_id, ids in zip(doc_ids, encoder(definition.value).encode(texts)):
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or min(n, capacity), n + 1, capacity)]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.frames import saved
 from panelcast.llm.text import in_pieces
-from panelcast.llm.tokens import encoder, read_definition
+from panelcast.llm.tokens import PIECE_BYTES, encoder, read_definition
 from panelcast.session import new_workspace, ship_package
 
 BLOCK = 4096
@@ -150,13 +150,13 @@ def write_tokens(documents: DataFrame, tokenizer: str, text: str = "text", id_co
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}.ids"
         for batch in batches:
             at = 0
-            for texts in in_pieces(batch.column(1)):
+            for texts in in_pieces(batch.column(1), PIECE_BYTES):
                 if writer is None:
                     files.create_dir(below, recursive=True)
                     writer = TokenWriter(files.open_output_stream(f"{below}/{name}"))
                 ids = batch.column(0).slice(at, len(texts)).to_pylist()
                 at += len(texts)
-                for doc_id, encoded in zip(ids, encoder(definition.value).encode(texts.to_pylist())):
+                for doc_id, encoded in zip(ids, encoder(definition.value).encode(texts)):
                     writer.add(doc_id, encoded + end)
                     total += len(encoded) // 4 + 1
         if writer is not None:
