@@ -58,14 +58,14 @@ def keep_one_copy(documents: DataFrame, text: str = "text", id_column: str = "do
     If the winning id occurs on several rows of the same text, the row whose text
     comes first in byte order stays.
     """
-    first, second, whole = (unused(documents, c) for c in ("text_sha256", "text_hash", "whole_row"))
+    first, second, third, whole = (unused(documents, c) for c in ("text_sha256", "text_hash", "id_key", "whole_row"))
     keys = _keys(ascii_lower(F.col(text)))
-    rows = documents.withColumns({first: keys[0], second: keys[1]})
+    id_key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    rows = documents.withColumns({first: keys[0], second: keys[1], third: id_key(id_column)})
     winners = text_groups(documents, text, id_column).select(
-        F.col("text_sha256").alias("w1"), F.col("text_hash").alias("w2"), F.col("keep_id").alias("w3"))
-    kept = rows.join(winners, (F.col(first) == F.col("w1")) & (F.col(second) == F.col("w2"))
-                     & rows[id_column].eqNullSafe(F.col("w3")), "left_semi")
-    return (kept.groupBy(first, second, id_column)
+        F.col("text_sha256").alias(first), F.col("text_hash").alias(second), id_key("keep_id").alias(third))
+    # The rows are grouped by the columns that they are joined on, so their texts move once for both.
+    return (rows.join(winners, [first, second, third], "left_semi").groupBy(first, second, third)
             .agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in documents.columns]),
                           F.coalesce(F.col(text), F.lit(""))).alias(whole))
             .select(f"{whole}.*"))

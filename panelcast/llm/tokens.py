@@ -21,7 +21,7 @@ import pyarrow.fs
 from panelcast.llm.text import Texts, mix
 
 #: Words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 #: Bytes of text to encode at once.
 PIECE_BYTES = 4 << 20
 
