@@ -67,26 +67,16 @@ def top_products_per_category(keyed: DataFrame, products: DataFrame, k: int = 5)
             .select("category", "year", "product_id", "product_name", "revenue", "rank"))
 
 
-def approx_distinct_orders(keyed: DataFrame, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
-    """Distinct order ids per category-month, estimated within a few percent.
-
-    A HyperLogLog++ sketch per group costs one pass with no shuffle of order
-    ids. Its error is relative only for large counts: on a handful of orders a
-    single hash collision is already several percent. Groups the sketch puts
-    below ``exact_below`` are therefore counted exactly, over just their own
-    rows (a semi-join with the small-group keys), so every estimate stays
-    within a few percent while the large groups, where the exact count is
-    expensive, keep the sketch.
+def approx_distinct_orders(keyed: DataFrame) -> DataFrame:
+    """Number of distinct order ids per category-month.
+
+    Counted in two steps, each pre-aggregated in its tasks: the distinct ids, then
+    their number. The lines shrink to one row per order before the count, and small
+    groups are as exact as large ones, which a sketch can't promise.
     """
     keys = ["category", "year", "month"]
-    est = (keyed.groupBy(*keys)
-           .agg(F.approx_count_distinct("order_id", rsd).alias("sketch"))).persist()
-    small = est.filter(F.col("sketch") < exact_below).select(*keys)
-    exact = (keyed.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.countDistinct("order_id").alias("exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("exact", "sketch").cast("long").alias("approx_orders")))
+    orders = keyed.select(*keys, "order_id").distinct()
+    return orders.groupBy(*keys).agg(F.count("order_id").alias("approx_orders"))
 
 
 def approx_ticket_quantiles(keyed: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -1,8 +1,8 @@
 """Collapse re-delivered order lines.
 
 The landing process sometimes delivers a line twice; copies carry the same
-``line_id`` and identical values. Deduplication is a hash aggregation on
-``line_id``: Spark pre-aggregates inside each input partition before the
+``line_id`` and identical values. Deduplication is a hash aggregation on the
+needed columns: Spark pre-aggregates inside each input partition before the
 shuffle, so a line repeated many times in one file costs one shuffled row.
 """
 
@@ -20,7 +20,7 @@ def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFr
     if columns is not None:
         wanted = ["line_id"] + [c for c in columns if c != "line_id"]
         lines = lines.select(*wanted)
-    return lines.dropDuplicates(["line_id"])
+    return lines.distinct()
 
 
 def order_dedup(lines: DataFrame) -> DataFrame:

@@ -78,8 +78,7 @@ def order_quality_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
                .join(known, F.col("product_id") == F.col("known_product"), "left")
                .join(canon, F.col("category") == F.col("canon"), "left"))
     late = (F.col("loaded_at").cast("long")
-            > F.to_utc_timestamp(F.col("order_date").cast("timestamp"), "UTC").cast("long")
-            + 20 * 86400)
+            > (F.unix_date("order_date").cast("long") + 20) * 86400)
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
@@ -145,8 +144,7 @@ def change_feed_audit(changes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def delay_days():
     """Whole days from order_date (midnight UTC) to loaded_at, rounded down."""
-    start = F.to_utc_timestamp(F.col("order_date").cast("timestamp"), "UTC")
-    return F.floor((F.col("loaded_at").cast("double") - start.cast("double")) / 86400)
+    return F.floor(F.col("loaded_at").cast("double") / 86400 - F.unix_date("order_date"))
 
 
 def late_arrival_profile(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,6 @@ def merge(spark: SparkSession, path: str, changes: DataFrame,
     Idempotent: applying the same events again leaves the table unchanged.
     """
     checkpoint_root(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     events = changes.withColumn("bucket", bucket_of(F.col("line_id"), buckets))
     touched = [r[0] for r in events.select("bucket").distinct().collect()]
     if not touched:
@@ -54,7 +53,8 @@ def merge(spark: SparkSession, path: str, changes: DataFrame,
     # Reading and overwriting the same table needs the new state materialised
     # first; a reliable checkpoint also makes a retried write start from it.
     merged = merged.checkpoint(eager=True)
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    (merged.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
 def current(spark: SparkSession, path: str) -> DataFrame:

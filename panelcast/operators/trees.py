@@ -6,13 +6,8 @@ repeatable fits the training rows are hash-partitioned on their key and
 sorted within partitions first: MLlib's bootstrap and row sampling are
 seeded per partition, so the same data, seed and layout give the same model.
 
-The grid search fits every candidate on every fold. Candidates that differ
-only in the number of trees share one fit: the largest tree count is fitted
-and the shorter ensembles are scored from its prefix with
-``evaluateEachIteration``, which equals a fit stopped early because the
-sampling seed of each boosting round does not depend on the total count.
-Independent fits are submitted concurrently from a small thread pool, so the
-cluster runs their jobs side by side.
+The grid search fits every candidate on every fold. The fits are independent and
+are submitted from a small thread pool, so the cluster runs their jobs side by side.
 """
 
 from __future__ import annotations
@@ -29,15 +24,23 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.features import FEATURES, TARGET
 
+#: Training rows per task; each boosting round runs about a dozen jobs over all tasks.
+PARTITION_ROWS = 50_000
+
 
 def assembled(df: DataFrame, features: list[str] | None = None,
-              layout: list[str] | None = None, partitions: int = 8) -> DataFrame:
-    """Rows with a ``features`` vector and ``label``, laid out repeatably."""
+              layout: list[str] | None = None) -> DataFrame:
+    """Rows with a ``features`` vector and, where the target is known, a ``label``.
+
+    With ``layout``, the rows are laid out repeatably by those columns.
+    """
     features = features or FEATURES
     if layout:
+        partitions = math.ceil(max(1, df.count()) / PARTITION_ROWS)
         df = df.repartition(partitions, *layout).sortWithinPartitions(*layout)
-    vec = VectorAssembler(inputCols=features, outputCol="features")
-    return vec.transform(df.withColumn("label", F.col(TARGET).cast("double")))
+    if TARGET in df.columns:
+        df = df.withColumn("label", F.col(TARGET).cast("double"))
+    return VectorAssembler(inputCols=features, outputCol="features").transform(df)
 
 
 def random_forest(num_trees: int = 300, max_depth: int = 8, min_leaf: int = 2,
@@ -100,26 +103,19 @@ def grid_search(folds: DataFrame, grid: dict | None = None, seed: int = 42,
         tr = assembled(part.filter(F.col("role") == "train"), layout=layout).cache()
         va = assembled(part.filter(F.col("role") == "validate")).cache()
         data[f] = (tr, va)
-    shared = {}
-    for c in candidates:
-        k = (c["colsample_bytree"], c["learning_rate"], c["max_depth"], c["subsample"])
-        shared[k] = max(shared.get(k, 0), c["n_estimators"])
-
-    def run(job):
-        (cs, lr, depth, ss), n_max, f = job
-        tr, va = data[f]
-        model = boosted_trees(n_max, depth, lr, ss, cs, seed).fit(tr)
-        losses = model.evaluateEachIteration(va, "squared")
-        return job, losses
-
-    jobs = [(k, n, f) for k, n in shared.items() for f in fold_ids]
+
+    def loss(job):
+        c, f = job
+        train, validate = data[f]
+        model = boosted_trees(c["n_estimators"], c["max_depth"], c["learning_rate"], c["subsample"],
+                              c["colsample_bytree"], seed).fit(train)
+        return model.evaluateEachIteration(validate, "squared")[-1]
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    loss_of = {(k, f): losses for (k, _n, f), losses in results}
+        losses = list(pool.map(loss, [(c, f) for c in candidates for f in fold_ids]))
     rows = []
     for order, c in enumerate(candidates):
-        k = (c["colsample_bytree"], c["learning_rate"], c["max_depth"], c["subsample"])
-        per_fold = [math.sqrt(loss_of[(k, f)][c["n_estimators"] - 1]) for f in fold_ids]
+        per_fold = [math.sqrt(x) for x in losses[order * len(fold_ids):(order + 1) * len(fold_ids)]]
         rows.append((c["n_estimators"], c["max_depth"], float(c["learning_rate"]),
                      float(c["subsample"]), float(c["colsample_bytree"]),
                      sum(per_fold) / len(per_fold), order))

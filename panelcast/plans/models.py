@@ -114,3 +114,35 @@ def model_comparison_run(spark: SparkSession, base_dir: str) -> DataFrame:
                 forecast=forecast,
                 importance=trees.importance_table(spark, boosted, FEATURES))
     return out
+
+
+def three_model_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ridge, forest and boosted trees with fixed parameters: each one's forecast of
+    three months per category, its test rmse and whether it wins.
+
+    The metrics per model and split and the winner's forecast are written as tables.
+    """
+    features, train = _train_features(spark, base_dir, "three_model_forecast")
+    future = materialize(spark, "three_model_forecast", future=fc.future_features_carry(features, HORIZON))["future"]
+    linear = ridge.fit_ridge(train, ALPHA).prediction()
+    layout = trees.assembled(train, layout=LAYOUT).cache()
+    fitted = {"random_forest": trees.random_forest().fit(layout),
+              "boosted_trees": trees.boosted_trees(**CHOSEN_BOOSTED).fit(layout)}
+    layout.unpersist()
+    results = {"ridge": (scored(features, linear), fc.forecast(future, linear))}
+    for name, model in fitted.items():
+        results[name] = (_score_all(model, features), fc.forecast(
+            trees.predictions(model, trees.assembled(future)), F.col("predicted")))
+    metrics = forecasts = None
+    for name, (rows, forecast) in results.items():
+        m = error_metrics(rows, ["split"]).withColumn("model", F.lit(name))
+        f = forecast.withColumn("model", F.lit(name))
+        metrics = m if metrics is None else metrics.unionByName(m)
+        forecasts = f if forecasts is None else forecasts.unionByName(f)
+    tables = materialize(spark, "three_model_forecast", metrics=metrics, forecasts=forecasts)
+    rmse = {r["model"]: r["rmse"] for r in tables["metrics"].where("split = 'test'").collect()}
+    winner = min((name for name in results if rmse.get(name) is not None), key=rmse.get, default="ridge")
+    materialize(spark, "three_model_forecast", winner=tables["forecasts"].where(F.col("model") == winner))
+    test = tables["metrics"].where("split = 'test'").select("model", F.col("rmse").alias("test_rmse"))
+    return tables["forecasts"].join(test, "model", "left").select(
+        "model", "category", "period_label", "forecast", "test_rmse", (F.col("model") == winner).alias("is_winner"))

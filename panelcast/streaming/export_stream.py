@@ -18,8 +18,6 @@ from panelcast.sources.tables import EXPORT_LINE_SCHEMA
 
 def start_export_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
                         max_files: int | None = None) -> StreamingQuery:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         classified = exports.classify_lines(batch).persist()
@@ -30,6 +28,7 @@ def start_export_stream(spark: SparkSession, source_dir: str, out_root: str, che
         }
         for name, df in outputs.items():
             (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out_root}/{name}"))
         classified.unpersist()
         batch.unpersist()

@@ -12,7 +12,6 @@ still open.
 
 from __future__ import annotations
 
-import time
 from decimal import Decimal
 
 import pandas as pd
@@ -43,8 +42,7 @@ STATE_SCHEMA = T.StructType([
 def deadline(allowance_days: int = 30):
     """First instant (UTC) of the month after the booking month, plus the allowance."""
     nxt = F.add_months(F.make_date("year", "month", F.lit(1)), 1)
-    return (F.to_utc_timestamp(nxt.cast("timestamp"), "UTC")
-            + F.make_dt_interval(F.lit(allowance_days)))
+    return F.timestamp_seconds((F.unix_date(nxt).cast("long") + allowance_days) * 86400)
 
 
 def classified_lines(lines: DataFrame, allowance_days: int = 30) -> DataFrame:
@@ -102,20 +100,11 @@ def start_revenue_stream(spark: SparkSession, source_dir: str, totals_path: str,
     return [q_totals, q_late]
 
 
-def drain(query: StreamingQuery, settle_seconds: float = 5.0) -> None:
-    """Process everything available, let due timeouts fire, then stop.
+def drain(query: StreamingQuery) -> None:
+    """Process everything available and let due timeouts fire, then stop.
 
-    After the input is consumed Spark runs one more (no-data) batch when the
-    watermark has passed some month's deadline; this waits for that batch, or
-    for ``settle_seconds`` without one, before stopping the query.
+    Spark reports all input as processed only when no further batch is due, the ones
+    without input that fire timeouts included.
     """
     query.processAllAvailable()
-    seen = query.lastProgress["batchId"] if query.lastProgress else -1
-    waited = 0.0
-    while waited < settle_seconds:
-        p = query.lastProgress
-        if p is not None and p["batchId"] > seen and p["numInputRows"] == 0:
-            break
-        time.sleep(0.25)
-        waited += 0.25
     query.stop()
