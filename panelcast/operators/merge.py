@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.dedup import distinct_lines
 from panelcast.sources.tables import LINE_IMAGE_COLUMNS
 
 STATE_COLUMNS = ["line_id", *LINE_IMAGE_COLUMNS, "last_change_id"]
@@ -30,48 +31,16 @@ def winning_events(changes: DataFrame) -> DataFrame:
             .select("line_id", "e.*"))
 
 
-def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current state of every line after the events.
+def upsert(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Landed lines merged with the change feed: the current state of every line.
 
-    ``current`` holds one row per line with ``last_changed_at`` and
-    ``last_change_id`` (NULL for lines never changed); the result has the
-    same columns. A full outer join on ``line_id`` pairs each line with its
-    winning event; the event is applied only when it is newer than the one
-    already applied, so re-applying old events changes nothing.
+    Landed lines without events are kept by an anti join, which leaves them where
+    they are as long as the changed line ids are few enough to broadcast; the
+    others take the image of their winning event.
     """
-    win = winning_events(changes)
-    e = win.select("line_id", *[F.col(c).alias(f"e_{c}") for c in win.columns if c != "line_id"])
-    j = current.join(e, "line_id", "full_outer")
-    newer = F.col("e_change_id").isNotNull() & (
-        F.col("last_change_id").isNull()
-        | (F.struct(F.col("e_changed_at"), F.col("e_change_id"))
-           > F.struct(F.col("last_changed_at"), F.col("last_change_id"))))
-    take = newer
-    out = j.select(
-        "line_id",
-        *[F.when(take, F.col(f"e_{c}")).otherwise(F.col(c)).alias(c) for c in LINE_IMAGE_COLUMNS],
-        F.when(take, F.col("e_changed_at")).otherwise(F.col("last_changed_at")).alias("last_changed_at"),
-        F.when(take, F.col("e_change_id")).otherwise(F.col("last_change_id")).alias("last_change_id"),
-        F.when(take, F.col("e_op") == "D").otherwise(F.col("deleted")).alias("deleted"),
-    )
-    return out
-
-
-def initial_state(lines: DataFrame) -> DataFrame:
-    """Landed lines as a state table: one row per line, no change applied yet."""
-    unique = lines.select("line_id", *LINE_IMAGE_COLUMNS).dropDuplicates(["line_id"])
-    return unique.select(
-        "line_id", *LINE_IMAGE_COLUMNS,
-        F.lit(None).cast("timestamp").alias("last_changed_at"),
-        F.lit(None).cast("long").alias("last_change_id"),
-        F.lit(False).alias("deleted"))
-
-
-def current_lines(state: DataFrame) -> DataFrame:
-    """Surviving lines of a state table, in the published column order."""
-    return state.filter(~F.col("deleted")).select(*STATE_COLUMNS)
-
-
-def upsert(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """Landed lines merged with the change feed: the current state of every line."""
-    return current_lines(apply_changes(initial_state(lines), changes))
+    landed = distinct_lines(lines, LINE_IMAGE_COLUMNS)
+    untouched = (landed.join(changes.select("line_id"), "line_id", "left_anti")
+                 .withColumn("last_change_id", F.lit(None).cast("long")))
+    changed = (winning_events(changes).filter(F.col("op") != "D")
+               .withColumnRenamed("change_id", "last_change_id"))
+    return untouched.select(*STATE_COLUMNS).unionByName(changed.select(*STATE_COLUMNS))

@@ -67,8 +67,28 @@ def keyed_lines(lines: DataFrame, extra: list[str] | None = None,
 
 
 def monthly_panel(lines: DataFrame, unique: bool = False) -> DataFrame:
-    """Category panel: one row per normalised category and booking month."""
-    return monthly_rollup(keyed_lines(lines, unique=unique), ["category"])
+    """Category panel: one row per normalised category and booking month.
+
+    Lines are first summed by their label as typed, so that only the few distinct
+    labels are normalised, and then added up by category.
+    """
+    if not unique:
+        lines = distinct_lines(lines, ["category", "year", "month"] + MEASURE_INPUTS)
+    means = {"avg_ticket": nan_to_null(F.col("ticket")), "avg_margin": nan_to_null(F.col("margin_pct"))}
+    by_label = lines.groupBy("category", "year", "month").agg(
+        F.sum("net_revenue").alias("revenue"), F.count("order_id").alias("n_orders"),
+        F.sum("quantity").alias("total_qty"),
+        *[F.sum(x).alias(f"{m}_sum") for m, x in means.items()],
+        *[F.count(x).alias(f"{m}_n") for m, x in means.items()])
+    return (by_label.withColumn("category", category_key(F.col("category")))
+            .filter(F.col("category").isNotNull())
+            .groupBy("category", "year", "month").agg(
+                F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+                F.sum("n_orders").alias("n_orders"),
+                *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(m) for m in means],
+                F.coalesce(F.sum("total_qty"), F.lit(0)).cast("long").alias("total_qty"))
+            .select("category", "year", "month",
+                    period_key(F.col("year"), F.col("month")).alias("period"), *PANEL_MEASURES))
 
 
 def store_month_panel(lines: DataFrame) -> DataFrame:

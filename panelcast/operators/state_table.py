@@ -1,62 +1,50 @@
-"""A line-state table on plain Parquet that accepts merges.
-
-The table is partitioned into ``buckets`` by a hash of ``line_id``. A merge
-reads only the buckets its events touch, applies the events with
-:func:`panelcast.operators.merge.apply_changes`, cuts the lineage with a
-reliable ``checkpoint()`` and writes those buckets back with dynamic
-partition overwrite; untouched buckets are never rewritten. Deleted lines
-stay as tombstones (``deleted = true``) so that an older event arriving late
-cannot bring them back.
+"""A table of order lines on plain Parquet that accepts merges.
+
+The table is a folder with the landed lines and a log of changes. A merge appends
+the winning event of each line to the log and rewrites nothing, so it costs as
+much as its events, and a stop at any moment loses no line: the merge is repeated,
+and events that are then in the log twice change nothing. Reading the table applies
+the log to the landed lines. Deletions stay in the log, so an older event arriving
+late cannot bring a line back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelcast.operators.merge import apply_changes, current_lines, initial_state
-from panelcast.session import checkpoint_root
+from panelcast.operators import merge as merging
+from panelcast.operators.dedup import distinct_lines
+from panelcast.sources.tables import LINE_IMAGE_COLUMNS, ORDER_CHANGE_SCHEMA
 
-# Buckets of the state table; choose it so that one bucket is a few hundred MB.
-DEFAULT_BUCKETS = 64
 
+def create(lines: DataFrame, path: str) -> None:
+    """Load landed lines as a new table at ``path``."""
+    distinct_lines(lines, LINE_IMAGE_COLUMNS).write.parquet(f"{path}/landed")
+    lines.sparkSession.createDataFrame([], ORDER_CHANGE_SCHEMA).write.parquet(f"{path}/changes")
 
-def bucket_of(line_id, buckets: int):
-    return F.pmod(F.xxhash64(line_id), F.lit(buckets)).cast("int")
 
+def landed(spark: SparkSession, path: str) -> DataFrame:
+    """The lines as they landed."""
+    return spark.read.parquet(f"{path}/landed")
 
-def create(lines: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Load landed lines (one row per line) as the initial state table."""
-    state = initial_state(lines).withColumn("bucket", bucket_of(F.col("line_id"), buckets))
-    # One writer task per bucket: each bucket folder gets one file, not one per task.
-    state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
+def changes(spark: SparkSession, path: str) -> DataFrame:
+    """The events merged so far that once decided a line."""
+    return spark.read.schema(ORDER_CHANGE_SCHEMA).parquet(f"{path}/changes")
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
 
-
-def merge(spark: SparkSession, path: str, changes: DataFrame,
-          buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge change events into the state table at ``path``.
-
-    Idempotent: applying the same events again leaves the table unchanged.
-    """
-    checkpoint_root(spark)
-    events = changes.withColumn("bucket", bucket_of(F.col("line_id"), buckets))
-    touched = [r[0] for r in events.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read(spark, path).filter(F.col("bucket").isin(touched)).drop("bucket")
-    merged = (apply_changes(current, events.drop("bucket"))
-              .withColumn("bucket", bucket_of(F.col("line_id"), buckets)))
-    # Reading and overwriting the same table needs the new state materialised
-    # first; a reliable checkpoint also makes a retried write start from it.
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+def merge(spark: SparkSession, path: str, events: DataFrame) -> None:
+    """Merge change events into the table; merging them again changes nothing."""
+    merging.winning_events(events).write.mode("append").parquet(f"{path}/changes")
 
 
 def current(spark: SparkSession, path: str) -> DataFrame:
     """Surviving lines in the published order-line column order."""
-    return current_lines(read(spark, path))
+    return merging.upsert(landed(spark, path), changes(spark, path))
+
+
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Copy the table to ``target`` with one event per changed line and no superseded lines."""
+    log = changes(spark, path)
+    landed(spark, path).join(log.select("line_id"), "line_id", "left_anti").write.parquet(f"{target}/landed")
+    merging.winning_events(log).write.parquet(f"{target}/changes")

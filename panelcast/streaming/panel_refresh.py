@@ -1,12 +1,12 @@
 """Keep the monthly category panel current as change events arrive.
 
-Each refresh (one micro-batch of events) finds the category-months touched by
-the old image (the line's state before the batch) or the new image of every
-changed line, merges the events into the line-state table, recomputes the
-panel rows of exactly those category-months from the new state and replaces
-them in the panel table. A category-month left without lines disappears.
-The last applied ``change_id`` is recorded after each refresh; because the
-merge is idempotent, a refresh replayed after a stop gives the same panel.
+Each refresh (one micro-batch of events) merges the events into the order-line
+table, finds the category-months that any image of a changed line, old or new,
+belongs to, and recomputes the panel rows of exactly those. The new rows are
+appended under the refresh's number, and the newest row of each category-month
+counts; one without figures says that no line is left. Old images stay in the
+order-line table and nothing is overwritten, so a refresh repeated after a stop
+finds the same category-months and gives the same panel.
 """
 
 from __future__ import annotations
@@ -16,42 +16,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.labels import category_key
-from panelcast.operators import merge, rollup, state_table
+from panelcast.operators import rollup, state_table
 from panelcast.session import checkpoint_root
 from panelcast.streaming.upsert_stream import change_stream
 
 KEY = ["category", "year", "month"]
 
 
-def _keys(df: DataFrame) -> DataFrame:
-    return (df.select(category_key(F.col("category")).alias("category"), "year", "month")
-            .filter(F.col("category").isNotNull()))
-
-
 def build(spark: SparkSession, lines: DataFrame, state_path: str, panel_path: str) -> None:
-    """Initial load: the line-state table and the panel over the landed lines."""
+    """Initial load: the order-line table and the panel over the landed lines."""
     state_table.create(lines, state_path)
-    panel = rollup.monthly_panel(state_table.current(spark, state_path), unique=True)
-    panel.write.mode("overwrite").parquet(panel_path)
+    first = rollup.monthly_panel(state_table.current(spark, state_path), unique=True)
+    first.withColumn("refresh", F.lit(0)).write.parquet(panel_path)
+
+
+def panel(spark: SparkSession, panel_path: str) -> DataFrame:
+    """The panel as of the last refresh."""
+    figures = F.struct("period", *rollup.PANEL_MEASURES)
+    return (spark.read.parquet(panel_path).groupBy(*KEY)
+            .agg(F.max_by(figures, "refresh").alias("newest"))
+            .select(*KEY, "newest.*").filter(F.col("n_orders").isNotNull()))
+
+
+def _touched(spark: SparkSession, events: DataFrame, state_path: str) -> DataFrame:
+    """Category-months of every image that the changed lines ever had."""
+    images = (state_table.landed(spark, state_path).select("line_id", *KEY)
+              .unionByName(state_table.changes(spark, state_path).select("line_id", *KEY)))
+    labels = images.join(events.select("line_id"), "line_id", "left_semi").select(*KEY).distinct()
+    return (labels.withColumn("category", category_key(F.col("category")))
+            .filter(F.col("category").isNotNull()).distinct())
 
 
 def refresh(spark: SparkSession, events: DataFrame, state_path: str, panel_path: str,
             progress_path: str) -> None:
-    """Apply one group of events and rewrite only the touched panel rows."""
+    """Apply one group of events and renew only the touched panel rows."""
     checkpoint_root(spark)
     if events.isEmpty():
         return
-    changed = events.select("line_id").distinct()
-    old = state_table.read(spark, state_path).filter(~F.col("deleted")).join(changed, "line_id")
-    new = merge.winning_events(events).filter(F.col("op") != "D")
-    touched = _keys(old).unionByName(_keys(new)).distinct().checkpoint(eager=True)
     state_table.merge(spark, state_path, events)
-    lines = state_table.current(spark, state_path)
-    keyed = rollup.keyed_lines(lines, unique=True).join(F.broadcast(touched), KEY, "left_semi")
-    fresh = rollup.monthly_rollup(keyed, ["category"])
-    kept = spark.read.parquet(panel_path).join(F.broadcast(touched), KEY, "left_anti")
-    panel = kept.unionByName(fresh).checkpoint(eager=True)
-    panel.write.mode("overwrite").parquet(panel_path)
+    touched = _touched(spark, events, state_path).checkpoint(eager=True)
+    lines = rollup.keyed_lines(state_table.current(spark, state_path), unique=True)
+    fresh = rollup.monthly_rollup(lines.join(touched, KEY, "left_semi"), ["category"])
+    number = spark.read.parquet(panel_path).agg(F.max("refresh")).first()[0] or 0
+    (touched.join(fresh, KEY, "left").withColumn("refresh", F.lit(number + 1))
+     .write.mode("append").parquet(panel_path))
     last = events.agg(F.max("change_id").alias("last_change_id"))
     last.write.mode("append").parquet(progress_path)
 

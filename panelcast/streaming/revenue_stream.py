@@ -2,41 +2,23 @@
 
 A line is on time when it lands (``loaded_at``) before the first instant of
 the month after its booking month plus an allowance (30 days). Late lines
-are routed to a side table. On-time lines are deduplicated on ``line_id``
-(copies carry the same ``loaded_at``) and summed per category-month in a
-stateful operator whose event-time timeout is the month's deadline: once the
-watermark on ``loaded_at`` passes it, the month's final totals are emitted
-exactly once and its state is dropped, so state stays bounded by the months
-still open.
+go to a side table. Lines are deduplicated on ``line_id`` (copies carry the same
+``loaded_at``) and every batch adds its partial sums, in a partition named by the
+batch, so a batch repeated after a stop replaces its own sums. The partial sums
+also carry the latest ``loaded_at``, the arrival clock: a month is final once the
+clock has passed its deadline.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelcast.functions.labels import category_key
-from panelcast.session import ship_package
 from panelcast.sources.tables import ORDER_LINE_SCHEMA
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("category", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("revenue", T.DecimalType(28, 2)),
-    T.StructField("n_lines", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("cents", T.LongType()),
-    T.StructField("n_lines", T.LongType()),
-    T.StructField("deadline_ms", T.LongType()),
-])
+KEY = ["category", "year", "month"]
 
 
 def deadline(allowance_days: int = 30):
@@ -45,66 +27,53 @@ def deadline(allowance_days: int = 30):
     return F.timestamp_seconds((F.unix_date(nxt).cast("long") + allowance_days) * 86400)
 
 
-def classified_lines(lines: DataFrame, allowance_days: int = 30) -> DataFrame:
-    return lines.select(
-        "line_id", category_key(F.col("category")).alias("category"), "year", "month",
-        "net_revenue", "loaded_at", deadline(allowance_days).alias("deadline")
-    ).filter(F.col("category").isNotNull())
-
-
-def _accumulate(key, batches, state):
-    category, year, month = key
-    if state.hasTimedOut:
-        cents, n, _d = state.get
-        state.remove()
-        yield pd.DataFrame({"category": [category], "year": [year], "month": [month],
-                            "revenue": [Decimal(int(cents)).scaleb(-2)], "n_lines": [n]})
-        return
-    cents, n, dl = state.get if state.exists else (0, 0, None)
-    for pdf in batches:
-        cents += int(sum(pdf["net_revenue"].dropna(), Decimal(0)) * 100)
-        n += len(pdf)
-        dl = int(pd.Timestamp(pdf["deadline"].iloc[0]).value // 1_000_000)
-    state.update((cents, n, dl))
-    state.setTimeoutTimestamp(dl)
-    yield pd.DataFrame(columns=[f.name for f in TOTALS_SCHEMA.fields])
-
-
-def start_revenue_stream(spark: SparkSession, source_dir: str, totals_path: str,
+def _replace(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write a batch's rows in place of those that an earlier attempt left."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def add_batch(lines: DataFrame, batch_id: int, sums_path: str, late_path: str,
+              allowance_days: int = 30) -> None:
+    """Add the partial sums and the late lines of one batch of distinct lines."""
+    on_time = F.col("loaded_at") < deadline(allowance_days)
+    sums = lines.groupBy(*KEY).agg(
+        F.sum(F.when(on_time, F.col("net_revenue"))).alias("revenue"),
+        F.count(F.when(on_time, True)).alias("n_lines"), F.max("loaded_at").alias("clock"))
+    _replace(sums, batch_id, sums_path)
+    late = lines.filter(~on_time).withColumn("category", category_key(F.col("category")))
+    _replace(late.filter(F.col("category").isNotNull()), batch_id, late_path)
+
+
+def start_revenue_stream(spark: SparkSession, source_dir: str, sums_path: str,
                          late_path: str, checkpoint: str, allowance_days: int = 30,
                          watermark_delay: str = "1 day",
-                         max_files: int | None = None) -> list[StreamingQuery]:
-    """Start the totals stream and the late-lines stream; returns both queries."""
-    ship_package(spark)
+                         max_files: int | None = None) -> StreamingQuery:
+    """Process the lines that have landed, in the order of ``loaded_at``, then stop."""
     reader = spark.readStream.schema(ORDER_LINE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = classified_lines(reader.parquet(source_dir), allowance_days)
-    # The watermark is taken over every landed line, late ones included: the
-    # arrival clock must keep moving even when only late lines arrive.
-    on_time = (lines.withWatermark("loaded_at", watermark_delay)
-               .filter(F.col("loaded_at") < F.col("deadline"))
-               .dropDuplicatesWithinWatermark(["line_id"]))
-    totals = (on_time.groupBy("category", "year", "month")
-              .applyInPandasWithState(_accumulate, TOTALS_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    # A processing-time trigger (not availableNow) so that Spark also runs the
-    # no-data batches that fire event-time timeouts after the input is read.
-    q_totals = (totals.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{checkpoint}/totals")
-                .trigger(processingTime="1 second").start(totals_path))
-    late = lines.filter(F.col("loaded_at") >= F.col("deadline"))
-    q_late = (late.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{checkpoint}/late")
-              .trigger(availableNow=True).start(late_path))
-    return [q_totals, q_late]
-
-
-def drain(query: StreamingQuery) -> None:
-    """Process everything available and let due timeouts fire, then stop.
-
-    Spark reports all input as processed only when no further batch is due, the ones
-    without input that fire timeouts included.
-    """
-    query.processAllAvailable()
-    query.stop()
+    lines = (reader.parquet(source_dir).select("line_id", *KEY, "net_revenue", "loaded_at")
+             .withWatermark("loaded_at", watermark_delay).dropDuplicatesWithinWatermark(["line_id"]))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        add_batch(batch, batch_id, sums_path, late_path, allowance_days)
+        batch.unpersist()
+
+    return (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def totals(spark: SparkSession, sums_path: str, allowance_days: int = 30,
+           ended: bool = False) -> DataFrame:
+    """Totals of the months that are final: all of them once the feed has ended."""
+    sums = spark.read.parquet(sums_path)
+    if not ended:
+        clock = sums.agg(F.max("clock").alias("now"))
+        sums = sums.join(F.broadcast(clock), deadline(allowance_days) <= F.col("now"))
+    return (sums.withColumn("category", category_key(F.col("category")))
+            .filter(F.col("category").isNotNull()).groupBy(*KEY)
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+                 F.sum("n_lines").alias("n_lines"))
+            .filter("n_lines > 0"))

@@ -110,12 +110,12 @@ def test_state_table_merge_is_order_free_and_idempotent(spark):
     root = tempfile.mkdtemp(prefix="state-")
     one, split = os.path.join(root, "one"), os.path.join(root, "split")
     for path in (one, split):
-        state_table.create(lines, path, buckets=4)
+        state_table.create(lines, path)
     all_events = spark.createDataFrame(events, ORDER_CHANGE_SCHEMA)
-    state_table.merge(spark, one, all_events, buckets=4)
-    state_table.merge(spark, one, all_events, buckets=4)
+    state_table.merge(spark, one, all_events)
+    state_table.merge(spark, one, all_events)
     for part in (events[2:], events[:2], events[1:3]):
-        state_table.merge(spark, split, spark.createDataFrame(part, ORDER_CHANGE_SCHEMA), buckets=4)
+        state_table.merge(spark, split, spark.createDataFrame(part, ORDER_CHANGE_SCHEMA))
     a = sorted(map(tuple, state_table.current(spark, one).collect()))
     b = sorted(map(tuple, state_table.current(spark, split).collect()))
     assert a == b
