@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
 
-_WINDOW = 1 << 20
+_WINDOW = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,7 +99,7 @@ class Texts:
         return mix(out)
 
 
-def in_pieces(column: pa.Array, limit: int = 1 << 21) -> Iterator[pa.Array]:
+def in_pieces(column: pa.Array, limit: int = 1 << 19) -> Iterator[pa.Array]:
     """Slices of a text column of about ``limit`` bytes; a longer text comes alone."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

@@ -23,7 +23,7 @@ from panelcast.llm.text import Texts, mix
 #: Words that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 #: Bytes of text to encode at once.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 #: White space beyond ASCII by its first UTF-8 byte, and what follows it.
 _WIDE_SPACE = {
