@@ -46,66 +46,53 @@ def booking_month_mismatch(lines: DataFrame) -> DataFrame:
 def orphan_product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product id missing from the catalog: lines, revenue and date span."""
     unique = distinct_lines(lines, ["product_id", "net_revenue", "order_date"])
-    orphans = unique.filter(F.col("product_id").isNotNull()).join(
-        products.select("product_id"), "product_id", "left_anti")
-    return (orphans.groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.coalesce(F.sum("net_revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
-                 F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date")))
+    by_product = (unique.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+                  .agg(F.count(F.lit(1)).alias("n_lines"),
+                       F.coalesce(F.sum("net_revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+                       F.min("order_date").alias("first_order_date"),
+                       F.max("order_date").alias("last_order_date")))
+    return by_product.join(products.select("product_id"), "product_id", "left_anti")
 
 
-QUALITY_CHECKS = [
-    "total_rows", "repeated_rows", "null_order_id", "null_order_date", "null_category",
-    "null_net_revenue", "refund_rows", "nan_or_null_ticket", "nan_or_null_margin",
-    "null_quantity", "null_product_id", "unknown_product_id", "period_mismatch",
-    "late_rows", "noncanonical_category",
-]
+def _rows_not_in(lines: DataFrame, column: str, catalog: DataFrame, check_name: str) -> DataFrame:
+    """Number of rows whose value of ``column`` the catalog lacks; nulls don't count.
 
+    Rows are counted by value first, so the join sees each value once.
+    """
+    counts = lines.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(catalog.select(column), column, "left_anti")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
+            .select(F.lit(check_name).alias("check_name"), "n_rows"))
 
-def order_quality_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One count per defect kind over all rows (repeats included).
 
-    Catalog membership is computed by joining against the distinct product
-    ids and the distinct canonical labels of the catalog; both are dimension
-    sized. Everything else is one aggregate pass.
-    """
-    known = products.select(F.col("product_id").alias("known_product"),
-                            F.lit(True).alias("_kp")).distinct()
-    canon = products.select(F.col("category").alias("canon"),
-                            F.lit(True).alias("_kc")).distinct()
-    flagged = (lines
-               .join(known, F.col("product_id") == F.col("known_product"), "left")
-               .join(canon, F.col("category") == F.col("canon"), "left"))
+def order_quality_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One count per defect kind over all rows (repeats included); 0 for an empty table."""
     late = (F.col("loaded_at").cast("long")
             > (F.unix_date("order_date").cast("long") + 20) * 86400)
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
     cat = F.col("category")
-    stats = flagged.agg(
+    defects = {
+        "null_order_id": F.col("order_id").isNull(),
+        "null_order_date": F.col("order_date").isNull(),
+        "null_category": cat.isNull() | (strip_edges(cat) == ""),
+        "null_net_revenue": F.col("net_revenue").isNull(),
+        "refund_rows": F.col("net_revenue") < 0,
+        "nan_or_null_ticket": F.col("ticket").isNull() | F.isnan("ticket"),
+        "nan_or_null_margin": F.col("margin_pct").isNull() | F.isnan("margin_pct"),
+        "null_quantity": F.col("quantity").isNull(),
+        "null_product_id": F.col("product_id").isNull(),
+        "period_mismatch": ((F.year("order_date") != F.col("year"))
+                            | (F.month("order_date") != F.col("month"))),
+        "late_rows": late,
+    }
+    stats = lines.agg(
         F.count(F.lit(1)).alias("total_rows"),
         (F.count(F.lit(1)) - F.countDistinct("line_id")).alias("repeated_rows"),
-        n(F.col("order_id").isNull()).alias("null_order_id"),
-        n(F.col("order_date").isNull()).alias("null_order_date"),
-        n(cat.isNull() | (strip_edges(cat) == "")).alias("null_category"),
-        n(F.col("net_revenue").isNull()).alias("null_net_revenue"),
-        n(F.col("net_revenue") < 0).alias("refund_rows"),
-        n(F.col("ticket").isNull() | F.isnan("ticket")).alias("nan_or_null_ticket"),
-        n(F.col("margin_pct").isNull() | F.isnan("margin_pct")).alias("nan_or_null_margin"),
-        n(F.col("quantity").isNull()).alias("null_quantity"),
-        n(F.col("product_id").isNull()).alias("null_product_id"),
-        n(F.col("product_id").isNotNull() & F.col("_kp").isNull()).alias("unknown_product_id"),
-        n(F.col("order_date").isNotNull()
-          & ((F.year("order_date") != F.col("year"))
-             | (F.month("order_date") != F.col("month")))).alias("period_mismatch"),
-        n(F.col("order_date").isNotNull() & late).alias("late_rows"),
-        n(cat.isNotNull() & F.col("_kc").isNull()).alias("noncanonical_category"),
-    )
-    items = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n_rows"))
-                      for c in QUALITY_CHECKS])
-    return stats.select(F.explode(items).alias("c")).select("c.check_name", "c.n_rows")
+        *[F.count_if(defect).alias(name) for name, defect in defects.items()])
+    items = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("n_rows"))
+                      for c in stats.columns])
+    return (stats.select(F.inline(items))
+            .union(_rows_not_in(lines, "product_id", products, "unknown_product_id"))
+            .union(_rows_not_in(lines, "category", products, "noncanonical_category")))
 
 
 def change_feed_audit(changes: DataFrame, lines: DataFrame) -> DataFrame:

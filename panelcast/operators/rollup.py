@@ -66,31 +66,40 @@ def keyed_lines(lines: DataFrame, extra: list[str] | None = None,
             .filter(F.col("category").isNotNull()))
 
 
-def monthly_panel(lines: DataFrame, unique: bool = False) -> DataFrame:
-    """Category panel: one row per normalised category and booking month.
-
-    Lines are first summed by their label as typed, so that only the few distinct
-    labels are normalised, and then added up by category.
-    """
-    if not unique:
-        lines = distinct_lines(lines, ["category", "year", "month"] + MEASURE_INPUTS)
+def _partial_sums(lines: DataFrame, key: str) -> DataFrame:
+    """Sums and counts per ``key`` and booking month, which can be added up further."""
     means = {"avg_ticket": nan_to_null(F.col("ticket")), "avg_margin": nan_to_null(F.col("margin_pct"))}
-    by_label = lines.groupBy("category", "year", "month").agg(
+    return lines.groupBy(key, "year", "month").agg(
         F.sum("net_revenue").alias("revenue"), F.count("order_id").alias("n_orders"),
         F.sum("quantity").alias("total_qty"),
         *[F.sum(x).alias(f"{m}_sum") for m, x in means.items()],
         *[F.count(x).alias(f"{m}_n") for m, x in means.items()])
-    return (by_label.withColumn("category", category_key(F.col("category")))
-            .filter(F.col("category").isNotNull())
-            .groupBy("category", "year", "month").agg(
+
+
+def _panel_of_sums(sums: DataFrame, key: str) -> DataFrame:
+    """The panel of ``key`` from partial sums of a finer key."""
+    return (sums.groupBy(key, "year", "month").agg(
                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
                 F.sum("n_orders").alias("n_orders"),
-                *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(m) for m in means],
+                *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(m)
+                  for m in ("avg_ticket", "avg_margin")],
                 F.coalesce(F.sum("total_qty"), F.lit(0)).cast("long").alias("total_qty"))
-            .select("category", "year", "month",
+            .select(key, "year", "month",
                     period_key(F.col("year"), F.col("month")).alias("period"), *PANEL_MEASURES))
 
 
+def monthly_panel(lines: DataFrame, unique: bool = False) -> DataFrame:
+    """Category panel: one row per normalised category and booking month.
+
+    Lines are first summed by their label as typed, so that only the few distinct
+    labels are normalised, and then added up by category.
+    """
+    if not unique:
+        lines = distinct_lines(lines, ["category", "year", "month"] + MEASURE_INPUTS)
+    by_label = _partial_sums(lines, "category").withColumn("category", category_key(F.col("category")))
+    return _panel_of_sums(by_label.filter(F.col("category").isNotNull()), "category")
+
+
 def store_month_panel(lines: DataFrame) -> DataFrame:
     """Store panel; the category is ignored, so lines without one still count."""
     unique = distinct_lines(lines, ["store_id", "year", "month"] + MEASURE_INPUTS)
@@ -106,14 +115,12 @@ def product_month_panel(lines: DataFrame) -> DataFrame:
 def brand_month_panel(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Brand panel: lines take their product's brand; unknown products drop out.
 
-    The catalog join is an inner equi-join on ``product_id``; Spark's adaptive
-    execution broadcasts the catalog when its runtime size is small and falls
-    back to a shuffle join otherwise.
+    Lines are summed by product before the catalog join, so a best-seller is
+    one row per month there and no task gets all of its lines.
     """
     unique = distinct_lines(lines, ["product_id", "year", "month"] + MEASURE_INPUTS)
-    brands = products.select("product_id", "brand")
-    joined = unique.filter(F.col("product_id").isNotNull()).join(brands, "product_id")
-    return monthly_rollup(joined, ["brand"])
+    by_product = _partial_sums(unique.filter(F.col("product_id").isNotNull()), "product_id")
+    return _panel_of_sums(by_product.join(products.select("product_id", "brand"), "product_id"), "brand")
 
 
 def channel_month_panel(lines: DataFrame, stores: DataFrame) -> DataFrame:

@@ -95,7 +95,9 @@ def category_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category key's MD5 code and how many keys share that code."""
     from pyspark.sql import Window
     from panelcast.functions.codes import series_code
-    keys = category_panel(spark, base_dir).select("category").distinct()
+    labels = _lines(spark, base_dir).select("category").distinct()
+    keys = (labels.select(category_key(F.col("category")).alias("category"))
+            .filter(F.col("category").isNotNull()).distinct())
     coded = keys.withColumn("category_code", series_code(F.col("category")))
     return coded.withColumn("n_sharing", F.count(F.lit(1)).over(
         Window.partitionBy("category_code")).cast("int"))
