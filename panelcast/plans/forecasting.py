@@ -149,12 +149,12 @@ def _leaderboard(spark, base_dir, job):
         return test.select("category", "period", F.col("revenue").alias("actual"),
                            F.col(col).alias("predicted"))
 
-    stacked = reports.stacked_predictions({
+    stacked = materialize(spark, job, stacked=reports.stacked_predictions({
         "ridge": ridge_scored.filter(F.col("split") == "test").drop("split"),
         "naive_lag1": naive("revenue_lag1"),
         "naive_ma3": naive("revenue_ma3"),
         "naive_ma12": naive("revenue_ma12"),
-    }).persist()
+    }))["stacked"]
     return stacked, reports.leaderboard(stacked), features
 
 
@@ -282,7 +282,8 @@ def ridge_alpha_search(spark: SparkSession, base_dir: str) -> DataFrame:
     coefficient table by broadcast.
     """
     _f, train = _train_features(spark, base_dir, "ridge_alpha_search")
-    folds = splits.expanding_folds_by_period(train).persist()
+    folds = materialize(spark, "ridge_alpha_search",
+                        folds=splits.expanding_folds_by_period(train))["folds"]
     fit_rows = folds.filter(F.col("role") == "train")
     models = ridge.fit_ridge_groups(fit_rows, ALPHAS, group="fold")
     coef_rows = [(int(g), float(a), float(m.raw_intercept), [float(c) for c in m.raw_coef])
@@ -301,17 +302,23 @@ def ridge_alpha_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Refit ridge at every monthly cutoff and forecast 1-3 months ahead.
+    """Refit ridge at every monthly cutoff and forecast 1-3 months ahead."""
+    t = materialize(spark, "rolling_origin_backtest", panel=category_panel(spark, base_dir))
+    return backtest(spark, t["panel"])
+
+
+def backtest(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """Forecasts of a saved category panel from each cutoff, beside what was sold.
 
     Each feature row is copied to the cutoffs it precedes with ``explode``
     (no join); the ten fits share two grouped aggregate passes; origins,
     carry-mode features and predictions are computed per (cutoff, category).
     """
-    t = materialize(spark, "rolling_origin_backtest", panel=category_panel(spark, base_dir))
-    features = feat.feature_table(t["panel"])
+    features = feat.feature_table(panel)
     cut = F.explode(F.filter(F.array(*[F.lit(c) for c in BACKTEST_CUTOFFS]),
                              lambda c: F.col("period") < c)).alias("cutoff")
-    history = features.select(cut, *features.columns).persist()
+    history = materialize(spark, "rolling_origin_backtest",
+                          history=features.select(cut, *features.columns))["history"]
     models = ridge.fit_ridge_groups(history, [ALPHA], group="cutoff")
     coefs = ridge.grouped_coefficients(spark, models, "cutoff", "date")
     keys = ["cutoff", "category"]
@@ -319,8 +326,8 @@ def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     pred = future.join(F.broadcast(coefs), "cutoff").select(
         "cutoff", "category", "h", F.col("period").alias("target_period"),
         ridge.grouped_prediction().alias("forecast"))
-    actual = t["panel"].select("category", F.col("period").alias("target_period"),
-                               F.col("revenue").cast("double").alias("actual"))
+    actual = panel.select("category", F.col("period").alias("target_period"),
+                          F.col("revenue").cast("double").alias("actual"))
     return pred.join(actual, ["category", "target_period"], "left").select(
         "cutoff", "category", "h", "target_period", "forecast", "actual")
 
