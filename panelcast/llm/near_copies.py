@@ -3,9 +3,10 @@
 1. Each text's set of word shingles is reduced to minima under many universal
    hash functions. Texts with equal sets are collapsed to one representative.
 2. Bands of minima put similar sets into common buckets. Each bucket links its
-   members to its smallest one, never to each other, and links whose signatures
-   disagree too much are dropped. The components of these links are clusters:
-   two sets above the threshold end up in the same one.
+   members to its smallest one, and links whose signatures disagree too much are
+   dropped. Members that this leaves in different components are then compared with
+   each other. The components of all links are clusters: two sets above the
+   threshold end up in the same one.
 3. Within a cluster, full shingle sets are compared, and only as many links are
    kept as are needed to connect what belongs together. A large cluster is cut
    into blocks that are compared pair by pair in separate tasks.
@@ -35,6 +36,8 @@ CLUSTER_SHARE = 0.45
 BLOCK_SHINGLES = 2_000_000
 #: Texts that a task compares at once.
 BLOCK_TEXTS = 1000
+#: Signatures that a task holds at once.
+HELD_SIGNATURES = 50_000
 _STRIP = 1 << 14
 
 _rng = np.random.default_rng(20)
@@ -174,18 +177,70 @@ def links_within(sets: list[np.ndarray], block: np.ndarray, percent: int) -> Ite
                 yield i, j
 
 
+def _alike_across(cells: pa.Table) -> set[tuple[int, int]]:
+    """Pairs of components with members that look alike, one of them ``asked``, in a common cell."""
+    cells = cells.sort_by("cell")
+    cell, ids, component, asked, apart = (cells[c].to_numpy() for c in ("cell", "id", "component", "asked", "apart"))
+    signatures = np.frombuffer(b"".join(cells["signature"].to_pylist()), "<u2").reshape(-1, MINIMA)
+    found = set()
+    for rows in np.split(np.arange(len(cell)), np.flatnonzero(np.diff(cell)) + 1):
+        held = rows[~asked[rows]]
+        for i in rows[asked[rows]]:
+            # two sets that are both asked meet twice
+            others = held[(component[held] != component[i]) & (~apart[held] | (ids[held] > ids[i]))]
+            equal = np.count_nonzero(signatures[others] == signatures[i], axis=1)
+            found.update((int(component[i]), int(c)) for c in np.unique(component[others[equal >= CLUSTER_SHARE * MINIMA]]))
+    return found
+
+
+def _links_across(sketches: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between components whose members share a bucket and look alike.
+
+    In each bucket, the sets outside its largest component are compared with all others.
+    Both sides are cut into blocks, and each pair of blocks is a cell of its own.
+    """
+    placed = saved(members.join(sized(components), F.col("id") == F.col("node"), "left")
+                   .select("bucket", "id", F.coalesce("component", "id").alias("component")), "near-buckets")
+    mixed = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+             .where("n > 2 and main.n < n")  # of two members, one is the smallest
+             .select("bucket", F.col("main.component").alias("main"),
+                     F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).cast("int").alias("asked_blocks")))
+    rows = placed.join(sized(saved(mixed, "near-mixed")), "bucket").withColumn("apart", F.expr("component <> main"))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    upto = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    cell = lambda one, two, asked: F.struct(F.xxhash64("bucket", one, two).alias("cell"), F.lit(asked).alias("asked"))
+    held = F.transform(upto("asked_blocks"), lambda k: cell(k, own("blocks"), False))
+    asked = F.transform(upto("blocks"), lambda k: cell(own("asked_blocks"), k, True))
+    rows = saved(rows.select("id", "component", "apart", F.explode(
+        F.when(F.col("apart"), F.concat(held, asked)).otherwise(held)).alias("at"))
+        .select("id", "component", "apart", "at.*"), "near-cells")
+    tasks = rows.count() // HELD_SIGNATURES + 1
+
+    def compare(group: pa.Table) -> pa.Table:
+        pairs = np.array(sorted(_alike_across(group)), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return (rows.join(sketches.select("id", "signature"), "id")
+            .groupBy(F.pmod("cell", F.lit(tasks))).applyInArrow(compare, "a long, b long"))
+
+
 def _clusters(sketches: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the sets that share a bucket and look alike."""
     members = sketches.select("id", F.explode("bands").alias("bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
+    centres = saved(members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n"))
+                    .where("n > 1"), "near-centres")
     stars = members.join(centres, "bucket").where("id <> centre").select("id", "centre").distinct()
     signatures = sketches.select("id", "signature")
     pairs = (stars.join(signatures, "id").withColumnRenamed("signature", "one")
              .join(signatures.select(F.col("id").alias("centre"), F.col("signature").alias("two")), "centre"))
-    return connected_components(
+    near = saved(connected_components(
         pairs.where(_equal_share(F.col("one"), F.col("two")) >= CLUSTER_SHARE)
-        .select(F.col("id").alias("a"), F.col("centre").alias("b")))
+        .select(F.col("id").alias("a"), F.col("centre").alias("b"))), "near-stars")
+    shared = members.join(centres.where("n > 2").select("bucket"), "bucket", "left_semi")
+    across = _links_across(sketches, shared, near)
+    return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
 
 
 def _confirmed_links(documents: DataFrame, sketches: DataFrame, text: str, id_column: str,

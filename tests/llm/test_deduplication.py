@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import common_lines, exact_copies, near_copies
@@ -93,6 +94,25 @@ def test_large_near_group_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_copies.near_groups(df).collect()} == expected
 
 
+@pytest.mark.parametrize("block", [1000, 2])
+def test_similar_sets_behind_another_smallest_one(spark, monkeypatch, block):
+    """In every bucket, the smallest set is unlike both of a similar pair, or like only one of them."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    rng = np.random.default_rng(8)
+    signatures, bands = {}, {}
+    for first, like_one in ((0, 0), (10, 64)):
+        one = rng.integers(0, 2**16, near_copies.MINIMA)
+        two = np.where(np.arange(near_copies.MINIMA) < 26, one + 1, one)
+        other = np.where(np.arange(near_copies.MINIMA) < like_one, one, one + 2)
+        unlike = [rng.integers(0, 2**16, near_copies.MINIMA) for _ in range(4)]
+        for i, s in enumerate([other, *unlike, one, two]):
+            signatures[first + i], bands[first + i] = (s % 2**16).astype("<u2").tobytes(), [first, first + 1]
+    sketches = spark.createDataFrame([(i, bands[i], bytearray(s)) for i, s in signatures.items()],
+                                     "id long, bands array<long>, signature binary")
+    got = {r.node: r.component for r in near_copies._clusters(sketches).collect()}
+    assert got == {5: 5, 6: 5, 10: 10, 15: 10, 16: 10}
+
+
 def test_links_of_many_sets_match_pairs():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, 50).astype(np.uint64)) for _ in range(40)]
