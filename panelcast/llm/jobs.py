@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import (common_lines, exact_copies, main_text, mixing, near_copies, packing, quality_model,
                            quality_rules, token_files, web_archive)
+from panelcast.llm.frames import saved
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -84,8 +85,16 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mixture with source weights 1, 2, 3, 1, ... takes."""
+    """Mix the documents with source weights 1, 2, 3, 1, ... and describe the mixture as read back.
+
+    ``taken`` is how many words of each document it has, ``positions`` when they come, from 0 to 1.
+    """
     documents = _table(spark, tables_dir, "documents")
-    plan = mixing.schedule(documents, mixing.cycling_weights(documents))
-    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    plan = saved(mixing.schedule(documents, mixing.cycling_weights(documents)), "mixture-schedule")
+    mixed = saved(mixing.in_order(documents, plan), "mixture")
+    times = mixed.groupBy(F.col("doc_id").alias("_mix_id"), "_mix_hash").agg(
+        F.sort_array(F.collect_set("_mix_position")).alias("positions"))
+    found = plan.join(times, F.col("doc_id").eqNullSafe(F.col("_mix_id")) & (F.col("content_hash") == F.col("_mix_hash")),
+                      "left")
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions")

@@ -105,6 +105,20 @@ def positions() -> Column:
         F.sequence(F.lit(0), F.greatest("copies", F.lit(1)) - 1), lambda k: _time(share(k))))
 
 
+def in_order(documents: DataFrame, plan: DataFrame, text: str = "text", source: str = "source",
+             id_column: str = "doc_id") -> DataFrame:
+    """The documents of a schedule in the order of training, each as often as it is taken.
+
+    Adds ``_mix_hash``, the schedule's ``content_hash``, and ``_mix_position``, the time.
+    """
+    taken = saved(plan.select(F.col(id_column).alias("_mix_id"), F.col("content_hash").alias("_mix_hash"),
+                              F.explode(positions()).alias("_mix_position")), "mixing-plan")
+    content = F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit(0), F.col(source))
+    return (documents.join(taken, documents[id_column].eqNullSafe(taken["_mix_id"]) & (content == F.col("_mix_hash")))
+            .repartitionByRange("_mix_position").sortWithinPartitions("_mix_position", "_mix_id")
+            .select(*documents.columns, "_mix_hash", "_mix_position"))
+
+
 def mix(documents: DataFrame, weights: DataFrame, text: str = "text", source: str = "source",
         id_column: str = "doc_id", max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
     """The documents in the order of training, with their own columns.
@@ -113,13 +127,8 @@ def mix(documents: DataFrame, weights: DataFrame, text: str = "text", source: st
     nothing; they are taken like their neighbours in the order. Rows that repeat
     another are taken together. An empty table gives an empty result.
     """
-    plan = saved(schedule(documents, weights, text, source, id_column, max_repeats, seed).select(
-        F.col(id_column).alias("_mix_id"), F.col("content_hash").alias("_mix_hash"), F.explode(positions())
-        .alias("_mix_position")), "mixing-plan")
-    content = F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit(0), F.col(source))
-    return (documents.join(plan, documents[id_column].eqNullSafe(plan["_mix_id"]) & (content == F.col("_mix_hash")))
-            .repartitionByRange("_mix_position").sortWithinPartitions("_mix_position", "_mix_id")
-            .select(*documents.columns))
+    plan = schedule(documents, weights, text, source, id_column, max_repeats, seed)
+    return in_order(documents, plan, text, source, id_column).select(*documents.columns)
 
 
 def cycling_weights(documents: DataFrame, source: str = "source", cycle: int = 3) -> DataFrame:

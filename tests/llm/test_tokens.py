@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from panelcast.llm import mixing, packing, token_files
-from panelcast.llm.jobs import tokenizer_file
+from panelcast.llm.jobs import source_mixture, tokenizer_file
 from panelcast.llm.tokens import Encoder, read_definition
 
 
@@ -107,6 +107,17 @@ def test_mixture_follows_targets_and_time(spark):
     assert mixed == [r.source for r in mixing.mix(df.repartition(5), weights).collect()]
 
 
+def test_mixture_job_gives_times(spark, tmp_path):
+    """A source whose weight falls from 1.5 to 0.5 is taken earlier than one of even weight."""
+    rows = [(i, " ".join(["w"] * (i % 9 + 1)), "ab c"[i % 2 * 3]) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = source_mixture(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in got) == list(range(600))
+    assert all(len(r.positions or ()) * r["size"] == r.taken for r in got)
+    mean = [np.mean([p for r in got if r.doc_id % 2 == k for p in r.positions or ()]) for k in (0, 1)]
+    assert mean[0] == pytest.approx(5 / 12, abs=0.02) and mean[1] == pytest.approx(1 / 2, abs=0.02)
+
+
 def test_odd_and_empty_tables(documents, no_documents):
     mixed = mixing.mix(documents, mixing.cycling_weights(documents))
     assert mixed.columns == documents.columns and mixed.count() > 0
