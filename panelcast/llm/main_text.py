@@ -1,7 +1,8 @@
 """Main text of web pages, without the template that a site repeats around it.
 
 The subtrees of each page's element tree are hashed and counted per host. A subtree
-that recurs on many pages of its host is part of the site's template and is deleted.
+that recurs on many different pages of its host is part of the site's template and is
+deleted; copies of a page count once.
 What is left is read without elements that are never main text by their kind or
 name, and from the page's article where it marks one.
 """
@@ -160,35 +161,36 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n\n".join(next(filter(None, found), []))
 
 
-def _template_keys(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _template_keys(pages: DataFrame, min_pages: int) -> DataFrame:
     """``id`` and ``template``, the recurring subtrees of each page that has any."""
     @F.arrow_udf("array<long>")
     def keys(html: pa.Array) -> pa.Array:
         return pa.array([subtree_keys(x) for x in html.to_pylist()], pa.list_(pa.int64()))
 
-    rows = saved(pages.select("id", "host", keys(F.col("html")).alias("keys")), "page-subtrees")
+    rows = saved(pages.select("id", "host", F.xxhash64("html").alias("content"), keys(F.col("html")).alias("keys")),
+                 "page-subtrees")
     each = rows.select("id", "host", F.explode("keys").alias("key"))
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = (each.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-                 .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "key"))
+    different = rows.groupBy("host", "content").agg(F.first("keys").alias("keys"))
+    recurring = (different.select("host", F.explode("keys").alias("key")).groupBy("host", "key")
+                 .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("host", "key"))
     recurring = saved(recurring, "page-templates")
     return (each.join(sized(recurring), ["host", "key"]).groupBy("id")
             .agg(F.collect_set("key").alias("template")))
 
 
 def extract(pages: DataFrame, html: str = "html", url: str = "url", id_column: str = "page_id",
-            min_pages: int = 10, min_share: float = 0.2) -> DataFrame:
+            min_pages: int = 10) -> DataFrame:
     """Every page's id, url and main ``text``.
 
-    Subtrees that recur on at least ``min_pages`` pages and ``min_share`` of the pages
-    of a host are deleted. Null and empty pages have an empty text. Pages whose url
+    Subtrees that recur on at least ``min_pages`` pages of a host with different
+    content are deleted. Null and empty pages have an empty text. Pages whose url
     has no host form one host. Rows that repeat an id each come back. An empty table
     gives an empty result.
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), _HOST, 1))
     template = saved(_template_keys(pages.select(F.col(id_column).alias("id"), host.alias("host"),
-                                                 F.col(html).alias("html")), min_pages, min_share), "page-deletions")
+                                                 F.col(html).alias("html")), min_pages), "page-deletions")
 
     @F.arrow_udf("string")
     def text(html: pa.Array, template: pa.Array) -> pa.Array:

@@ -53,6 +53,18 @@ def test_recurring_subtrees_are_deleted(spark):
     assert got[99].startswith("Site motto") and got[100] == ""
 
 
+def test_template_is_judged_by_different_pages(spark):
+    """Many copies of one page aren't template; a box on few of a large host's pages is."""
+    body = lambda i: " ".join(words(i, 60))
+    copied = f"<body><article><div>{body(500)}</div><div>{body(501)}</div><div>{body(502)}</div><div>{body(503)}</div></article></body>"
+    rows = [(i, f"http://a.example/{i}", copied, "") for i in range(30)]
+    rows += [(100 + i, f"http://b.example/{i}", "<body>" + "<div><span>Section motto</span></div>" * (i < 12)
+              + f"<p>{body(i)}</p></body>", "") for i in range(100)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == "\n\n".join(body(k) for k in range(500, 504)) for i in range(30))
+    assert all(got[100 + i] == body(i) for i in range(100))
+
+
 def test_quality_measures(documents):
     for r in quality_rules.judge(documents).join(documents.select("doc_id", "text").distinct(), "doc_id").collect():
         text = r.text or ""
