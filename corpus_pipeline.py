@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 1024 tokens, with their ids."""
-    return packing.pack(docs, tokenizer_file(), with_ids=True)
+    """Tokenise the documents and place them in sequences of 1024 tokens, in the mixture's order."""
+    return packing.pack_in_order(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [

@@ -10,12 +10,14 @@ then gives each piece its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ from panelcast.llm.tokens import PIECE_BYTES, encoder, read_definition
 from panelcast.session import ship_package
 
 
+#: Tokens of a stretch of training that is packed by itself.
+STRETCH_TOKENS = 8_000_000
+#: Neighbouring documents that stay in one stretch.
+STRETCH_ROWS = 1000
+
+
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` as far as possible."""
     limit, sums, steps = (1 << (room + 1)) - 1, 1, []
@@ -94,18 +102,20 @@ def plan(counts: dict[int, int], capacity: int) -> Plan:
 
 
 def cut(documents: DataFrame, tokenizer: str, text: str, id_column: str, end_id: int,
-        capacity: int, with_ids: bool) -> DataFrame:
+        capacity: int, with_ids: bool, with_rows: bool = False) -> DataFrame:
     """Encode the documents and cut those longer than a sequence.
 
-    ``task`` and ``rank`` number the pieces of one length within each task.
+    ``task`` and ``rank`` number the pieces of one length within each task. With
+    ``with_rows``, ``file`` and ``row`` say where a document read from files stands.
     """
     spark = documents.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
     fields = (f"`{id_column}` long, piece int, start long, length int, ids_crc32 long, task int, rank long"
-              + ", ids binary" * with_ids)
-    names = [id_column, "piece", "start", "length", "ids_crc32", "task", "rank", *["ids"] * with_ids]
+              + ", file string, row long" * with_rows + ", ids binary" * with_ids)
+    names = [id_column, "piece", "start", "length", "ids_crc32", "task", "rank", *["file", "row"] * with_rows,
+             *["ids"] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
@@ -113,22 +123,25 @@ def cut(documents: DataFrame, tokenizer: str, text: str, id_column: str, end_id:
             at = 0
             for texts in in_pieces(batch.column(1), PIECE_BYTES):
                 doc_ids = batch.column(0).slice(at, len(texts)).to_pylist()
+                stands = list(zip(*(c.slice(at, len(texts)).to_pylist() for c in batch.columns[2:]))) or [()] * len(texts)
                 at += len(texts)
                 rows = []
-                for doc_id, ids in zip(doc_ids, encoder(definition.value).encode(texts)):
+                for doc_id, stand, ids in zip(doc_ids, stands, encoder(definition.value).encode(texts)):
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or min(n, capacity), n + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         part = ids[4 * a:4 * b]
                         rows.append((doc_id, piece, a, b - a, zlib.crc32(part), task, seen[b - a],
-                                     *[part] * with_ids))
+                                     *stand, *[part] * with_ids))
                         seen[b - a] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names).cast(schema)
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(),
+             *[pa.string(), pa.int64()] * with_rows, pa.binary()]
     schema = pa.schema(list(zip(names, kinds)))
-    rows = documents.select(F.col(id_column).cast("long"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = documents.select(F.col(id_column).cast("long"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                            *["_metadata.file_name", "_metadata.row_index"] * with_rows)
     return rows.mapInArrow(run, fields)
 
 
@@ -161,3 +174,49 @@ def pack(documents: DataFrame, tokenizer: str, text: str = "text", id_column: st
             .withColumn("place", place(F.col("length"), F.col("rank") + F.col("earlier")))
             .select(*[F.col("length").cast("long") if c == "length" else c for c in kept],
                     "place.*", *["ids"] * with_ids))
+
+
+def pack_in_order(documents: DataFrame, tokenizer: str, text: str = "text", id_column: str = "doc_id",
+                  end_id: int = 2, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
+    """Like ``pack``, with sequences that follow the order of the documents in their files.
+
+    The documents must come straight from Parquet files, whose names give the files' order.
+    Each stretch of about ``STRETCH_TOKENS`` tokens is packed by itself, and its
+    sequences are numbered after those of the stretches before it.
+    """
+    pieces = saved(cut(documents, tokenizer, text, id_column, end_id, capacity, with_ids, with_rows=True), "pieces")
+    kept = [c for c in pieces.columns if c not in ("task", "rank", "file", "row", "ids")]
+    pieces = pieces.withColumn("part", F.floor(F.col("row") / STRETCH_ROWS))
+    earlier = Window.orderBy("file", "part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = saved(pieces.groupBy("file", "part").agg(F.sum("length").alias("n")).select(
+        "file", "part", F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / STRETCH_TOKENS).alias("stretch")),
+        "stretches")
+    pieces = pieces.join(sized(parts), ["file", "part"])
+
+    def planned(counts: pa.Table) -> pa.Table:
+        places = plan(dict(zip(counts["length"].to_pylist(), counts["n"].to_pylist())), capacity)
+        last = places.place(counts["length"].to_numpy(), counts["n"].to_numpy() - 1)[0].max()
+        return pa.table({"stretch": counts["stretch"][:1], "sequences": [int(last) + 1], "plan": [pickle.dumps(places)]})
+
+    plans = saved(pieces.groupBy("stretch", "length").agg(F.count("*").alias("n")).groupBy("stretch")
+                  .applyInArrow(planned, "stretch long, sequences long, plan binary"), "stretch-plans")
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = saved(plans.select("stretch", F.coalesce(F.sum("sequences").over(before), F.lit(0)).alias("first")),
+                   "stretch-firsts")
+    plans = plans.join(firsts, "stretch")
+    columns = [*kept, "sequence_id", "offset", *["ids"] * with_ids]
+
+    def place(group: pa.Table, its_plan: pa.Table) -> pa.Table:
+        order = pc.sort_indices(group, [(c, "ascending") for c in ("length", "file", "row", "piece")]).to_numpy()
+        length = group["length"].to_numpy()
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order)) - np.searchsorted(length[order], length[order])
+        sequence, offset = pickle.loads(its_plan["plan"][0].as_py()).place(length, rank)
+        group = group.append_column("sequence_id", pa.array(sequence + its_plan["first"][0].as_py()))
+        group = group.append_column("offset", pa.array(offset))
+        return group.set_column(group.column_names.index("length"), "length", pa.array(length.astype(np.int64))).select(columns)
+
+    kinds = {"piece": "int", "ids": "binary"}
+    return (pieces.select(*kept, "file", "row", "stretch", *["ids"] * with_ids).groupBy("stretch")
+            .cogroup(plans.groupBy("stretch"))
+            .applyInArrow(place, ", ".join(f"`{c}` {kinds.get(c, 'long')}" for c in columns)))

@@ -70,6 +70,29 @@ def test_packing_places_every_token_once(documents, tokenizer):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_sequences_follow_the_order_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_TOKENS", 300)
+    monkeypatch.setattr(packing, "STRETCH_ROWS", 5)
+    rows = [(i, " ".join(["word"] * (i * 7 % 23 + 1))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    df.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
+    mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    got = packing.pack_in_order(mixed, tokenizer_file(), capacity=64, with_ids=True)
+    plain = packing.pack(mixed, tokenizer_file(), capacity=64, with_ids=True)
+    assert got.dtypes == plain.dtypes
+    got = sorted(got.collect(), key=lambda r: r.doc_id)
+    content = lambda rows: Counter((r.doc_id, r.start, r.length, bytes(r.ids)) for r in rows)
+    assert content(got) == content(plain.collect())
+    assert all(a.sequence_id < b.sequence_id for a, b in zip(got, got[60:]))
+    assert {r.sequence_id for r in got} == set(range(max(r.sequence_id for r in got) + 1))
+    filled = defaultdict(int)
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= 64
+    assert packing.pack_in_order(mixed.where("doc_id < 0"), tokenizer_file()).count() == 0
+
+
 def test_fullest_matches_all_combinations():
     rng = np.random.default_rng(2)
     for _ in range(50):
