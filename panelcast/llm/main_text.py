@@ -33,6 +33,7 @@ SIBLINGS = [_words("p"), _words("li"), _words("dt dd"), _words("td th"), _words(
 NEVER_TEXT = _words("aside audio button canvas dialog embed footer form head iframe input menu nav noscript "
                     "object script select style svg template textarea title video")
 #: Names in class, id or role that mark an element as something other than main text.
+#: A compound like cookie-notice does so if all its words are among them.
 OTHER_NAMES = _words("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                      "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
                      "notice popup promo promotion related share sharing sidebar social sponsor sponsored "
@@ -50,19 +51,38 @@ class Element:
     tag: str
     start: int
     above: Element | None
-    other: bool  #: marked as something other than main text
+    other: bool  #: never main text by its kind
+    named: bool  #: marked by a name as something other than main text
     content: bool  #: inside an article
     end: int = -1
     removed: bool = field(default=False)
 
 
+def _has_other_name(attributes: str) -> bool:
+    names = (re.findall("[a-z]+", n) for x in _NAMES.findall(attributes) for n in x.lower().split())
+    return any(words and OTHER_NAMES.issuperset(words) for words in names)
+
+
+def _clear_names(elements: list[Element]) -> None:
+    """Ignore the names of the page's main element and first article, and of what is around them.
+
+    There they speak of the layout. Later articles can be comments or teasers.
+    """
+    main = next((e for e in elements if e.tag == "main"), None)
+    inside = main or elements[0]
+    article = next((e for e in elements if e.tag == "article" and inside.start <= e.start < inside.end), None)
+    for e in (main, article):
+        while e:
+            e.named, e = False, e.above
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]]]:
     """The elements of a page, and its pieces of text.
 
     A piece has its start and end, the element it is in, and whether a block begins
     with it. Missing end tags are filled in as far as text needs it.
     """
-    top = Element("", 0, None, False, False)
+    top = Element("", 0, None, False, False, False)
     elements, pieces, open_, at, fresh, raw = [top], [], [top], 0, True, None
 
     def close(count: int, end: int) -> None:
@@ -100,17 +120,17 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]
                     break
                 if open_[k].tag not in INLINE:
                     break
-        names = {w for x in _NAMES.findall(m[3]) for w in re.split(r"[^a-z]+", x.lower())} if m[3] else ()
         above = open_[-1]
-        other = tag in NEVER_TEXT or tag == "header" and not above.content or (
-            tag not in ("html", "body") and not OTHER_NAMES.isdisjoint(names))
-        open_.append(Element(tag, m.start(), above, other, above.content or tag in CONTENT))
+        other = tag in NEVER_TEXT or tag == "header" and not above.content
+        named = tag not in ("html", "body") and _has_other_name(m[3])
+        open_.append(Element(tag, m.start(), above, other, named, above.content or tag in CONTENT))
         elements.append(open_[-1])
         if tag in RAW:
             raw = tag
     if at < len(html) and not raw:
         pieces.append((at, len(html), open_[-1], fresh))
     close(0, len(html))
+    _clear_names(elements)
     return elements, pieces
 
 
@@ -145,7 +165,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     hidden: dict[int, bool] = {}
     for e in elements:  # an element comes after the one around it
         above = e.above is not None and hidden[id(e.above)]
-        hidden[id(e)] = above or e.other or e.removed
+        hidden[id(e)] = above or e.other or e.named or e.removed
     blocks = {True: [], False: []}
     for content in blocks:
         parts, waiting = [], False

@@ -43,6 +43,17 @@ def test_main_text_of_one_page():
     assert main_text.main_text(None) == main_text.main_text("<!-- open") == ""
 
 
+def test_layout_names_do_not_hide_the_article():
+    text = main_text.main_text
+    assert text('<main class="has-sidebar"><p>Story</p></main>') == "Story"
+    assert text('<main class="sidebar"><p>Story</p></main>') == "Story"
+    assert text('<div class="content no-sidebar"><p>Story</p></div>') == "Story"
+    assert text('<div class="banner"><article class="social"><div class="article-header"><h1>Title</h1></div>'
+                '<p>Story</p></article></div>') == "Title\n\nStory"
+    assert text('<main><article><p>Story</p></article><div class="comments"><article>Reply</article></div></main>') == "Story"
+    assert text('<div class="cookie-notice">We use</div><div class="post ad">Buy</div><p>Story</p>') == "Story"
+
+
 def test_recurring_subtrees_are_deleted(spark):
     body = lambda i: " ".join(words(i, 60))
     rows = [(i, f"http://a.example/{i}", f"<body><div><span>Site motto</span></div><p>{body(i)}</p></body>", "") for i in range(15)]
