@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``labels`` and ``pages`` of a folder.
+"""The corpus operators applied to the tables of a folder.
 
 Each job takes a session and the folder of tables and returns one row per document,
 page or piece with the figures that describe what its operator did.
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (common_lines, exact_copies, main_text, mixing, near_copies, packing, quality_model,
-                           quality_rules, token_files, web_archive)
+from panelcast.llm import (common_lines, exact_copies, filter_audit, hard_negatives, language_filter, main_text,
+                           mixing, near_copies, packing, quality_model, quality_rules, token_files, web_archive)
 from panelcast.llm.frames import saved
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -98,3 +98,25 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "left")
     return found.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a filter learned from two thirds of the documents."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    languages = language_filter.fit(documents.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), languages.predict(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", "found.*")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of the labels wrong on purpose."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = hard_negatives.summarised(_table(spark, tables_dir, "embeddings"), "vec_id", label, F.col("embedding"))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove, alone and together, in every order and language."""
+    judged = filter_audit.judged_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return filter_audit.audit(judged, "ABCDE")
