@@ -32,9 +32,11 @@ SAMPLE = 5_000
 #: Share of a language's documents from which on it contains an n-gram.
 LEAST_SHARE = 0.05
 #: Lengths of n-grams, in letters; a word's edge counts as a letter.
-SIZES = (2, 3, 4)
+SIZES = (3, 4)
 #: Slots of the filter, a power of two, and slots that an n-gram takes.
 SLOTS = 1 << 20
+#: Bits of an n-gram's number; the others are free for the number of a text.
+NGRAM_BITS = 44
 PROBES = 3
 #: Languages that share a word of bits.
 WORD = 63
@@ -50,9 +52,9 @@ def _letters() -> np.ndarray:
 
 
 def ngram_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every n-gram of the lower-cased texts, and the index of its text.
+    """Number of every n-gram of the lower-cased texts, and the index of its text.
 
-    Everything between two words counts as one edge; n-grams lie within a word and its edges.
+    All that isn't a letter counts as a word's edge; n-grams lie within a word and its edges.
     """
     lowered = [(t or "").lower() for t in texts]
     codes = np.frombuffer("".join(f"\n{t}" for t in [*lowered, ""]).encode("utf-32-le"), dtype=np.uint32)
@@ -63,24 +65,21 @@ def ngram_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     kept[1:] |= letter[:-1]
     codes, letter, owner = np.where(letter, codes, 0)[kept].astype(np.uint64), letter[kept], owner[kept]
     hashes, owners = [], []
-    for size in SIZES:
+    value, whole = codes, np.ones(len(codes), dtype=bool)
+    for size in range(2, SIZES[-1] + 1):
         n = max(0, len(codes) - size + 1)
-        value, whole = np.full(n, size, dtype=np.uint64), np.ones(n, dtype=bool)
-        for k in range(size):
-            value = value * _FACTOR + codes[k:n + k]
-            if 0 < k < size - 1:
-                whole &= letter[k:n + k]
-        if size == 2:
-            whole = letter[:n] | letter[1:n + 1]
-        # Only letters say which text an n-gram is in: an edge stands before the next text too.
-        hashes.append(mix(value[whole]))
-        owners.append(np.where(letter[:n], owner[:n], owner[1:n + 1])[whole])
+        value = value[:n] * _FACTOR + codes[size - 1:]
+        if size > 2:
+            whole = whole[:n] & letter[size - 2:size - 2 + n]
+        if size in SIZES:
+            hashes.append(mix(value[whole[:n]]) >> np.uint64(64 - NGRAM_BITS))
+            owners.append(owner[1:n + 1][whole[:n]])
     return np.concatenate(hashes), np.concatenate(owners)
 
 
 def slots_of(hashes: np.ndarray, probe: int) -> np.ndarray:
     """The slot that each hash takes at one of its probes."""
-    step = (hashes >> np.uint64(32)) | np.uint64(1)
+    step = (hashes >> np.uint64(NGRAM_BITS // 2)) | np.uint64(1)
     return ((hashes + step * np.uint64(probe)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
@@ -91,14 +90,13 @@ def _language_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         at = 0
         for texts in in_pieces(batch.column("text")):
             hashes, owners = ngram_hashes(texts.to_pylist())
-            known, number = np.unique(hashes, return_inverse=True)
-            found = np.unique(number * len(texts) + owners)
-            number, owners = found // len(texts), found % len(texts)
-            keys, counts = np.unique(languages[at + owners] * len(known) + number, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys // max(1, len(known)), pa.int32()),
-                 pa.array(known[keys % max(1, len(known))].view(np.int64)), pa.array(counts, pa.int64())],
-                ["language", "ngram", "documents"])
+            found = np.unique(hashes << np.uint64(64 - NGRAM_BITS) | owners.astype(np.uint64))
+            spoken = languages[at + (found & np.uint64((1 << 64 - NGRAM_BITS) - 1)).astype(np.int64)]
+            for language in np.unique(spoken):
+                known, counts = np.unique(found[spoken == language] >> np.uint64(64 - NGRAM_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(known), language, dtype=np.int32)), pa.array(known.view(np.int64)),
+                     pa.array(counts, pa.int64())], ["language", "ngram", "documents"])
             at += len(texts)
 
 
@@ -170,7 +168,7 @@ def fit(documents: DataFrame, id_column: str = "doc_id", text: str = "text", lan
     """
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"),
-                            F.col(f"`{language}`").cast("string").alias("name")).where("name is not null")
+                            F.col(f"`{language}`").cast("string").alias("name")).where("name is not null and text is not null")
     sizes = rows.groupBy("name").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "name").collect()
     languages = [r["name"] for r in sizes]
     if not languages:
@@ -178,21 +176,18 @@ def fit(documents: DataFrame, id_column: str = "doc_id", text: str = "text", lan
     number = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["name"], min(1.0, sample / r["n"]))])
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.where((chance < share[F.col("name")]) & F.col("text").isNotNull()).select(
-        number[F.col("name")].alias("language"), "text")
-    learned = chosen.groupBy("language").agg(F.count("*").alias("n")).collect()
-    least = F.create_map(*[F.lit(x) for r in learned for x in (r["language"], least_share * r["n"])])
+    chosen = rows.where(chance < share[F.col("name")]).select(number[F.col("name")].alias("language"), "text")
+    least = F.array(*[F.lit(least_share * min(sample, r["n"])) for r in sizes])
     words = [np.zeros(SLOTS, dtype=np.uint64) for _ in range(-(-len(languages) // WORD))]
-    if learned:
-        contained = (chosen.mapInArrow(_language_ngrams, "language int, ngram long, documents long")
-                     .groupBy("language", "ngram").agg(F.sum("documents").alias("documents"))
-                     .where(F.col("documents") >= least[F.col("language")]))
-        # One row per slot and word at most, whatever the number of documents.
-        slots = (contained.select((F.col("language") / WORD).cast("int").alias("word"),
-                                  F.expr(f"shiftleft(1L, language % {WORD})").alias("bit"),
-                                  F.explode(_probes(F.col("ngram"))).alias("slot"))
-                 .groupBy("word", "slot").agg(F.bit_or("bit").alias("bits")).toArrow())
-        word, slot, bits = (slots[c].to_numpy() for c in ("word", "slot", "bits"))
-        for w, table in enumerate(words):
-            table[slot[word == w]] = bits[word == w].astype(np.uint64)
+    contained = (chosen.mapInArrow(_language_ngrams, "language int, ngram long, documents long")
+                 .groupBy("language", "ngram").agg(F.sum("documents").alias("documents"))
+                 .where(F.col("documents") >= F.get(least, F.col("language"))))
+    # One row per slot and word at most, whatever the number of documents.
+    slots = (contained.select((F.col("language") / WORD).cast("int").alias("word"),
+                              F.expr(f"shiftleft(1L, language % {WORD})").alias("bit"),
+                              F.explode(_probes(F.col("ngram"))).alias("slot"))
+             .groupBy("word", "slot").agg(F.bit_or("bit").alias("bits")).toArrow())
+    word, slot, bits = (slots[c].to_numpy() for c in ("word", "slot", "bits"))
+    for w, table in enumerate(words):
+        table[slot[word == w]] = bits[word == w].astype(np.uint64)
     return LanguageFilter(languages, words)
