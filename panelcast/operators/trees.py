@@ -1,75 +1,15 @@
-"""Tree ensembles from MLlib: random forest, gradient-boosted trees and a
-grid search over expanding-window folds.
-
-Features enter as a vector assembled from the seventeen raw columns. For
-repeatable fits the training rows are hash-partitioned on their key and
-sorted within partitions first: MLlib's bootstrap and row sampling are
-seeded per partition, so the same data, seed and layout give the same model.
-
-The grid search fits every candidate on every fold. The fits are independent and
-are submitted from a small thread pool, so the cluster runs their jobs side by side.
-"""
+"""Tuning of boosted trees over a grid of parameters."""
 
 from __future__ import annotations
 
 import itertools
 import math
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.features import FEATURES, TARGET
-
-#: Training rows per task; each boosting round runs about a dozen jobs over all tasks.
-PARTITION_ROWS = 50_000
-
-
-def assembled(df: DataFrame, features: list[str] | None = None,
-              layout: list[str] | None = None) -> DataFrame:
-    """Rows with a ``features`` vector and, where the target is known, a ``label``.
-
-    With ``layout``, the rows are laid out repeatably by those columns.
-    """
-    features = features or FEATURES
-    if layout:
-        partitions = math.ceil(max(1, df.count()) / PARTITION_ROWS)
-        df = df.repartition(partitions, *layout).sortWithinPartitions(*layout)
-    if TARGET in df.columns:
-        df = df.withColumn("label", F.col(TARGET).cast("double"))
-    return VectorAssembler(inputCols=features, outputCol="features").transform(df)
-
-
-def random_forest(num_trees: int = 300, max_depth: int = 8, min_leaf: int = 2,
-                  features_per_split: int = 4, seed: int = 42) -> RandomForestRegressor:
-    """Bootstrapped regression forest; ``features_per_split`` columns tried per split."""
-    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth,
-                                 minInstancesPerNode=min_leaf,
-                                 featureSubsetStrategy=str(features_per_split),
-                                 bootstrap=True, seed=seed)
-
-
-def boosted_trees(n_trees: int = 400, max_depth: int = 4, learning_rate: float = 0.05,
-                  row_sample: float = 0.8, feature_sample: float = 0.8,
-                  seed: int = 42) -> GBTRegressor:
-    """Gradient-boosted regression trees on squared error."""
-    strategy = "all" if feature_sample >= 1.0 else str(feature_sample)
-    return GBTRegressor(lossType="squared", maxIter=n_trees, maxDepth=max_depth,
-                        stepSize=learning_rate, subsamplingRate=row_sample,
-                        featureSubsetStrategy=strategy, seed=seed, checkpointInterval=10)
-
-
-def importance_table(spark: SparkSession, model, features: list[str] | None = None) -> DataFrame:
-    """Per feature: its share of the model's total split gain (sums to 1)."""
-    features = features or FEATURES
-    imp = model.featureImportances.toArray()
-    total = float(imp.sum())
-    rows = [(f, float(v) / total if total > 0 else 0.0) for f, v in zip(features, imp)]
-    return spark.createDataFrame(rows, "feature string, importance double")
-
+from panelcast.operators.histogram_trees import Fit, Settings, training_table, validation_errors
 
 # Parameter grid of the boosted model, with names sorted alphabetically and the
 # last name varying fastest (the order in which ties are broken).
@@ -88,49 +28,51 @@ def grid_candidates(grid: dict | None = None) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
 
 
-def grid_search(folds: DataFrame, grid: dict | None = None, seed: int = 42,
-                layout: list[str] | None = None, parallelism: int = 16) -> DataFrame:
+def candidate_settings(candidate: dict, seed: int = 42) -> Settings:
+    """The learner's parameters for one candidate of the grid."""
+    return Settings(candidate["n_estimators"], candidate["max_depth"], candidate["learning_rate"],
+                    candidate["subsample"], candidate["colsample_bytree"], seed=seed)
+
+
+def grid_search(train: DataFrame, folds: DataFrame, keys: list[str], grid: dict | None = None,
+                features: list[str] | None = None, target: str = TARGET, seed: int = 42) -> DataFrame:
     """Mean validation rmse of every grid candidate over the folds, and its rank.
 
-    ``folds`` holds the training rows with ``fold`` and ``role`` columns.
+    ``train`` has the rows with features and target; ``folds`` says by ``keys`` in which folds,
+    counted from 0, a row is in the ``role`` ``train`` or ``validate``. All candidates are fitted
+    side by side. Those that differ only in their number of trees share one fit, whose errors
+    are taken after each of these numbers. Without a validation row the error is null.
     """
-    spark = folds.sparkSession
+    features = features or FEATURES
+    bit = F.expr("shiftleft(1, fold)")
+    roles = folds.groupBy(*keys).agg(*[
+        F.bit_or(F.when(F.col("role") == role, bit).otherwise(0)).alias(f"_{role}") for role in ("train", "validate")])
+    n_folds = (folds.agg(F.max("fold")).first()[0] or 0) + 1
+    table = training_table(train.select(*keys, *features, target).join(roles, keys), features, target, keys, n_folds,
+                           F.col("_train"), F.col("_validate"))
     candidates = grid_candidates(grid)
-    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-    data = {}
-    for f in fold_ids:
-        part = folds.filter(F.col("fold") == f)
-        tr = assembled(part.filter(F.col("role") == "train"), layout=layout).cache()
-        va = assembled(part.filter(F.col("role") == "validate")).cache()
-        data[f] = (tr, va)
-
-    def loss(job):
-        c, f = job
-        train, validate = data[f]
-        model = boosted_trees(c["n_estimators"], c["max_depth"], c["learning_rate"], c["subsample"],
-                              c["colsample_bytree"], seed).fit(train)
-        return model.evaluateEachIteration(validate, "squared")[-1]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        losses = list(pool.map(loss, [(c, f) for c in candidates for f in fold_ids]))
+    counts = sorted({c["n_estimators"] for c in candidates})
+    longest = list(dict.fromkeys(candidate_settings(c | {"n_estimators": counts[-1]}, seed) for c in candidates))
+    fits = [Fit(s, fold) for s in longest for fold in range(n_folds)]
+    # A row for each fit and number of trees; the grid sets how many there are.
+    errors = {(fits[r.fit].settings, fits[r.fit].fold, r.n_trees): math.sqrt(r.squares / r.n) if r.n else None
+              for r in validation_errors(table, fits, counts).collect()}
     rows = []
     for order, c in enumerate(candidates):
-        per_fold = [math.sqrt(x) for x in losses[order * len(fold_ids):(order + 1) * len(fold_ids)]]
-        rows.append((c["n_estimators"], c["max_depth"], float(c["learning_rate"]),
-                     float(c["subsample"]), float(c["colsample_bytree"]),
-                     sum(per_fold) / len(per_fold), order))
-    for tr, va in data.values():
-        tr.unpersist()
-        va.unpersist()
-    from pyspark.sql import Window
-    table = spark.createDataFrame(
-        rows, "n_trees int, max_depth int, learning_rate double, row_sample double, "
-              "feature_sample double, mean_rmse double, grid_order int")
-    w = Window.orderBy(F.col("mean_rmse").asc_nulls_last(), "grid_order")
-    return (table.withColumn("rank", F.row_number().over(w).cast("int"))
-            .drop("grid_order"))
-
-
-def predictions(model, rows: DataFrame) -> DataFrame:
-    """``rows`` scored by an MLlib model, as a plain ``predicted`` column."""
-    return model.transform(rows).withColumnRenamed("prediction", "predicted")
+        settings = candidate_settings(c | {"n_estimators": counts[-1]}, seed)
+        per_fold = [errors.get((settings, fold, c["n_estimators"])) for fold in range(n_folds)]
+        rmse = None if None in per_fold else sum(per_fold) / n_folds
+        rows.append((c["n_estimators"], c["max_depth"], float(c["learning_rate"]), float(c["subsample"]),
+                     float(c["colsample_bytree"]), rmse, order))
+    rows.sort(key=lambda r: (r[5] is None, r[5], r[6]))
+    return train.sparkSession.createDataFrame(
+        [(*r[:6], rank) for rank, r in enumerate(rows, start=1)],
+        "n_trees int, max_depth int, learning_rate double, row_sample double, feature_sample double, "
+        "mean_rmse double, rank int")
+
+
+def best_settings(grid: DataFrame, seed: int = 42) -> Settings:
+    """The parameters of the candidate that a grid search ranked first."""
+    best = grid.filter(F.col("rank") == 1).first()
+    return Settings(best["n_trees"], best["max_depth"], best["learning_rate"], best["row_sample"],
+                    best["feature_sample"], seed=seed)

@@ -1,119 +1,117 @@
-"""Tree-model jobs and the full model comparison run.
+"""Jobs of the tree models, and the full comparison of models.
 
-The comparison run fits ridge (alpha 10, standardised), a
-300-tree random forest and boosted trees chosen by a 32-candidate grid search
-on four expanding folds and refitted on all training rows; train and test
-metrics per model; the winner by lowest test rmse (ties: ridge, forest,
-boosting); the winner's three-month forecast; boosted feature importances.
+Fitted trees are saved as tables of nodes below the checkpoint folder, under a digest of the
+training rows and parameters. A job that needs the same model again reads it back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import error_metrics
 from panelcast.operators import forecast as fc
 from panelcast.operators import reports, ridge, splits, trees
-from panelcast.operators.features import FEATURES
-from panelcast.plans.forecasting import (ALPHA, CUTOFF, HORIZON, _train_features,
-                                         materialize, scored)
+from panelcast.operators.features import FEATURES, TARGET
+from panelcast.operators.histogram_trees import Settings, TreeModel, fit_model, forest, training_table
+from panelcast.plans.forecasting import (ALPHA, HORIZON, KEYS, _train_features, category_features, scored,
+                                         train_rows)
+from panelcast.session import checkpoint_root, new_workspace
+from panelcast.stages import Stages, fingerprint
 
-LAYOUT = ["category", "period"]
-CHOSEN_BOOSTED = dict(n_trees=400, max_depth=4, learning_rate=0.05, row_sample=0.8,
-                      feature_sample=0.8)
+FOREST = forest(n_trees=300, max_depth=8, min_leaf=2, features_per_split=4)
+CHOSEN_BOOSTED = Settings(n_trees=400, max_depth=4, learning_rate=0.05, row_sample=0.8, feature_sample=0.8)
 
 
-def _score_all(model, features: DataFrame) -> DataFrame:
-    rows = trees.assembled(features)
-    out = trees.predictions(model, rows)
-    return out.select("category", "period", splits.split_label(CUTOFF).alias("split"),
-                      F.col("revenue").alias("actual"), "predicted")
+def fitted(spark: SparkSession, train: DataFrame, settings: Settings) -> TreeModel:
+    """The model of some training rows, read back if it was fitted before."""
+    rows = train.select(*KEYS, "period", *FEATURES, TARGET)
+    models = Stages(spark, f"{checkpoint_root(spark)}/panelcast/models")
+    nodes = models.result(fingerprint(rows, settings), lambda: fit_model(
+        training_table(rows, FEATURES, TARGET, [*KEYS, "period"]), settings))
+    return TreeModel.read(nodes, FEATURES)
 
 
 def random_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """300-tree forest fitted on training rows; every feature row scored."""
     features, train = _train_features(spark, base_dir, "random_forest_fit")
-    model = trees.random_forest().fit(trees.assembled(train, layout=LAYOUT))
-    return _score_all(model, features)
-
-
-def _boosted(spark, base_dir, job):
-    features, train = _train_features(spark, base_dir, job)
-    model = trees.boosted_trees(**CHOSEN_BOOSTED).fit(trees.assembled(train, layout=LAYOUT))
-    return features, model
+    return scored(features, fitted(spark, train, FOREST).prediction())
 
 
 def boosted_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees with the standard chosen parameters; every row scored."""
-    features, model = _boosted(spark, base_dir, "boosted_trees_fit")
-    return _score_all(model, features)
+    features, train = _train_features(spark, base_dir, "boosted_trees_fit")
+    return scored(features, fitted(spark, train, CHOSEN_BOOSTED).prediction())
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    _f, model = _boosted(spark, base_dir, "feature_importance")
-    return trees.importance_table(spark, model)
+    """Each feature's share of the boosted model's total gain."""
+    _f, train = _train_features(spark, base_dir, "feature_importance")
+    return fitted(spark, train, CHOSEN_BOOSTED).importance(spark)
 
 
 def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_features(feature_importance(spark, base_dir))
 
 
-def _grid(spark, train):
-    folds = splits.expanding_folds_by_row(train)
-    return trees.grid_search(folds, layout=LAYOUT)
+def _tuned(train: DataFrame, grid: dict | None) -> DataFrame:
+    folds = splits.expanding_folds_by_row(train).select("fold", *KEYS, "period", "role")
+    return trees.grid_search(train, folds, [*KEYS, "period"], grid)
+
 
+def boosted_grid_search(spark: SparkSession, base_dir: str, grid: dict | None = None) -> DataFrame:
+    """Every candidate of the grid with its mean error over four folds and its rank.
 
-def boosted_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All 32 candidates with their mean fold rmse and rank; the best one is
-    refitted on all training rows."""
+    The best candidate is fitted again on all training rows and saved for later jobs.
+    """
     _f, train = _train_features(spark, base_dir, "boosted_grid_search")
-    grid = _grid(spark, train).persist()
-    best = grid.filter(F.col("rank") == 1).first()
-    trees.boosted_trees(best["n_trees"], best["max_depth"], best["learning_rate"],
-                        best["row_sample"], best["feature_sample"]).fit(
-        trees.assembled(train, layout=LAYOUT))
-    return grid
-
-
-def model_comparison_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ridge, forest and tuned boosting: metrics per model and split, the
-    winner, its forecast and the boosted importances (written as tables)."""
-    features, train = _train_features(spark, base_dir, "model_comparison_run")
-    rm = ridge.fit_ridge(train, ALPHA)
-    ridge_scored = scored(features, rm.prediction())
-    layout_train = trees.assembled(train, layout=LAYOUT)
-    forest = trees.random_forest().fit(layout_train)
-    grid = _grid(spark, train)
-    best = grid.filter(F.col("rank") == 1).first()
-    boosted = trees.boosted_trees(best["n_trees"], best["max_depth"], best["learning_rate"],
-                                  best["row_sample"], best["feature_sample"]).fit(layout_train)
-    per_model = {"ridge": ridge_scored, "random_forest": _score_all(forest, features),
-                 "boosted_trees": _score_all(boosted, features)}
-    parts = []
-    for order, (name, s) in enumerate(per_model.items(), start=1):
-        parts.append(error_metrics(s, ["split"]).withColumn("model", F.lit(name))
-                     .withColumn("reg_order", F.lit(order)))
-    metrics = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    test = metrics.filter(F.col("split") == "test")
-    w = Window.orderBy(F.col("rmse").asc_nulls_last(), "reg_order")
-    winner = test.withColumn("_r", F.row_number().over(w)).filter("_r = 1").first()["model"]
-    out = metrics.select("model", "split", "rmse", "mae", "r2", "mape",
-                         ((F.col("model") == winner) & (F.col("split") == "test"))
-                         .alias("is_winner"))
-    # Side outputs: leaderboard, winner's forecast and boosted importances.
+    found = Stages(spark, new_workspace(spark, "boosted_grid_search")).result("candidates", lambda: _tuned(train, grid))
+    fitted(spark, train, trees.best_settings(found))
+    return found
+
+
+def _compared(spark: SparkSession, stages: Stages, features: DataFrame, boosted: Settings) -> tuple[DataFrame, DataFrame, str]:
+    """Error metrics and forecasts of ridge, forest and boosted trees, and the winner's name.
+
+    The winner has the lowest test rmse; ties go to ridge, then to the forest.
+    """
+    train = train_rows(features)
     future = fc.future_features_carry(features, HORIZON)
-    if winner == "ridge":
-        forecast = fc.forecast(future, rm.prediction())
-    else:
-        model = forest if winner == "random_forest" else boosted
-        scored_future = trees.predictions(model, trees.assembled(future))
-        forecast = fc.forecast(scored_future, F.col("predicted"))
-    materialize(spark, "model_comparison_run", metrics=out,
-                leaderboard=test.select("model", "rmse", "mae", "r2", "mape"),
-                forecast=forecast,
-                importance=trees.importance_table(spark, boosted, FEATURES))
-    return out
+    models = {"ridge": ridge.fit_ridge(train, ALPHA).prediction(),
+              "random_forest": fitted(spark, train, FOREST).prediction(),
+              "boosted_trees": fitted(spark, train, boosted).prediction()}
+
+    def each(table) -> DataFrame:
+        parts = [table(p).withColumn("model", F.lit(name)) for name, p in models.items()]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    metrics = stages.result("metrics", lambda: each(lambda p: error_metrics(scored(features, p), ["split"])))
+    forecasts = stages.result("forecasts", lambda: each(lambda p: fc.forecast(future, p)))
+    rmse = {r["model"]: r["rmse"] for r in metrics.where("split = 'test'").collect()}
+    winner = min((name for name in models if rmse.get(name) is not None), key=rmse.get, default="ridge")
+    stages.result("winner_forecast", lambda: forecasts.where(F.col("model") == winner).drop("model"))
+    return metrics, forecasts, winner
+
+
+def model_comparison_run(spark: SparkSession, base_dir: str, folder: str | None = None,
+                         grid: dict | None = None) -> DataFrame:
+    """From order lines to the winner's forecast, with boosted trees tuned over the whole grid.
+
+    Returns the error metrics per model and split. The features, the candidates of the grid, the
+    leaderboard, the winner's forecast and the importances of the boosted model are written as
+    tables below ``folder``. Called again with the folder of a stopped run, it goes on after the
+    last finished stage.
+    """
+    stages = Stages(spark, folder or new_workspace(spark, "model_comparison_run"))
+    features = stages.result("features", lambda: category_features(spark, base_dir))
+    train = train_rows(features)
+    boosted = trees.best_settings(stages.result("candidates", lambda: _tuned(train, grid)))
+    metrics, _forecasts, winner = _compared(spark, stages, features, boosted)
+    test = F.col("split") == "test"
+    stages.result("leaderboard", lambda: metrics.where(test).drop("split").orderBy("rmse"))
+    stages.result("importance", lambda: fitted(spark, train, boosted).importance(spark))
+    return metrics.select("model", "split", "rmse", "mae", "r2", "mape",
+                          ((F.col("model") == winner) & test).alias("is_winner"))
 
 
 def three_model_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,27 +120,9 @@ def three_model_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The metrics per model and split and the winner's forecast are written as tables.
     """
-    features, train = _train_features(spark, base_dir, "three_model_forecast")
-    future = materialize(spark, "three_model_forecast", future=fc.future_features_carry(features, HORIZON))["future"]
-    linear = ridge.fit_ridge(train, ALPHA).prediction()
-    layout = trees.assembled(train, layout=LAYOUT).cache()
-    fitted = {"random_forest": trees.random_forest().fit(layout),
-              "boosted_trees": trees.boosted_trees(**CHOSEN_BOOSTED).fit(layout)}
-    layout.unpersist()
-    results = {"ridge": (scored(features, linear), fc.forecast(future, linear))}
-    for name, model in fitted.items():
-        results[name] = (_score_all(model, features), fc.forecast(
-            trees.predictions(model, trees.assembled(future)), F.col("predicted")))
-    metrics = forecasts = None
-    for name, (rows, forecast) in results.items():
-        m = error_metrics(rows, ["split"]).withColumn("model", F.lit(name))
-        f = forecast.withColumn("model", F.lit(name))
-        metrics = m if metrics is None else metrics.unionByName(m)
-        forecasts = f if forecasts is None else forecasts.unionByName(f)
-    tables = materialize(spark, "three_model_forecast", metrics=metrics, forecasts=forecasts)
-    rmse = {r["model"]: r["rmse"] for r in tables["metrics"].where("split = 'test'").collect()}
-    winner = min((name for name in results if rmse.get(name) is not None), key=rmse.get, default="ridge")
-    materialize(spark, "three_model_forecast", winner=tables["forecasts"].where(F.col("model") == winner))
-    test = tables["metrics"].where("split = 'test'").select("model", F.col("rmse").alias("test_rmse"))
-    return tables["forecasts"].join(test, "model", "left").select(
+    stages = Stages(spark, new_workspace(spark, "three_model_forecast"))
+    features = stages.result("features", lambda: category_features(spark, base_dir))
+    metrics, forecasts, winner = _compared(spark, stages, features, CHOSEN_BOOSTED)
+    test = metrics.where("split = 'test'").select("model", F.col("rmse").alias("test_rmse"))
+    return forecasts.join(test, "model", "left").select(
         "model", "category", "period_label", "forecast", "test_rmse", (F.col("model") == winner).alias("is_winner"))

@@ -37,9 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/panelcast/{job}-{uuid.uuid4().hex[:12]}"
+def new_workspace(spark: SparkSession, job: str, below: str | None = None) -> str:
+    """A fresh folder for one run of ``job``, below the checkpoint root or another folder."""
+    return f"{below or checkpoint_root(spark) + '/panelcast'}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

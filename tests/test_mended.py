@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from panelcast.operators import quality, trees
+from panelcast.operators import quality
 from panelcast.operators.features import FEATURES, TARGET
+from panelcast.operators.histogram_trees import Settings, TreeModel, fit_model, forest, training_table
 from panelcast.sources import exports, tables
 from tests.conftest import data_dir
 
@@ -29,11 +30,11 @@ def test_tree_models_score_rows_without_target(spark):
     rows = [(i, *[r.random() for _ in FEATURES]) for i in range(120)]
     df = spark.createDataFrame(rows, "k long, " + ", ".join(f"{f} double" for f in FEATURES))
     train = df.withColumn(TARGET, 100 * F.col(FEATURES[0]))
-    for learner in (trees.random_forest(5, 3), trees.boosted_trees(3, 2)):
-        model = learner.fit(trees.assembled(train, layout=["k"]))
-        scores = [x.predicted for x in trees.predictions(model, trees.assembled(df)).collect()]
+    for settings in (forest(5, 3), Settings(3, 2)):
+        model = TreeModel.read(fit_model(training_table(train, FEATURES, TARGET, ["k"]), settings), FEATURES)
+        scores = [x.predicted for x in df.select(model.prediction().alias("predicted")).collect()]
         assert len(scores) == 120 and -10 <= min(scores) < max(scores) <= 110
-        share = trees.importance_table(spark, model).agg(F.sum("importance")).first()[0]
+        share = model.importance(spark).agg(F.sum("importance")).first()[0]
         assert abs(share - 1) < 1e-9
 
 
