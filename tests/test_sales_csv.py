@@ -1,6 +1,7 @@
 """The sales CSV reader on small files that the tests write."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from panelcast.sources import sales_csv
@@ -25,3 +26,20 @@ def test_files_are_read_by_column_name(spark, tmp_path):
     assert [tuple(r) for r in rejected] == [("b.csv", "ano")]
     aside = spark.read.parquet(f"file://{out}/set_aside").collect()
     assert {(r.pedido_id, r.reason) for r in aside} == {("P2", "invalid order_date"), ("P3", "surplus fields")}
+
+
+def test_large_files_are_read_in_ranges(spark, tmp_path):
+    """Quoted line breaks, doubled quotes and odd line ends give the same records at any size of range."""
+    r = random.Random(3)
+    remarks = ['"two\nlines"', '"a ""quoted""\n\n word, and more"', '5" pipe', '"ends\r\nhere"x', "", "plain é" * 9, '"\n"', '"' + "long\n" * 40 + '"']
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for k, end in enumerate(["\n", "\r\n", "\r"]):
+        lines = [f"{r.choice(remarks)},1,2024,2024-01-{i % 28 + 1:02},P{k}-{i},c,{i}.50,1,1,1" + ",surplus" * (i % 17 == 0) for i in range(120)]
+        (folder / f"f{k}.csv").write_bytes((HEADER + end + end.join(lines) + end * (k % 2)).encode())
+    (folder / "bad.csv").write_text("pedido_id,data\n" + "1,2024-01-01\n" * 50)
+    (folder / "blank.csv").write_text("\n")
+    whole = sorted(map(str, sales_csv.raw_records(spark, f"file://{folder}").collect()))
+    assert len(whole) == 3 * 120 + 2
+    for size in (37, 400):
+        assert sorted(map(str, sales_csv.raw_records(spark, f"file://{folder}", size).collect())) == whole
