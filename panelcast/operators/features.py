@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import calendar as cal
 from panelcast.functions.codes import series_code
+from panelcast.session import checkpoint_root
 
 # The model inputs, in the order they enter the design matrix.
 FEATURES = [
@@ -81,23 +82,36 @@ def feature_table(panel: DataFrame, keys: list[str] | None = None,
     return out.na.drop(how="any")
 
 
+def running_totals(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """For each row, the sum of ``value`` over all rows with smaller keys; keys are unique.
+
+    Rows are sorted into ranges of keys. Each range is added up by itself, so that no
+    task gets all rows, and starts at the total of the ranges before it.
+    """
+    checkpoint_root(df.sparkSession)
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    # Which range a row is in must not change between the two steps.
+    ranged = df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row per shuffle partition.
+    starts = ranged.groupBy("_range").agg(F.sum(value).alias("_total")).select(
+        "_range", F.coalesce(F.sum("_total").over(before(Window.orderBy("_range"))), F.lit(0)).alias("_start"))
+    within = F.coalesce(F.sum(value).over(before(Window.partitionBy("_range").orderBy(*keys))), F.lit(0))
+    return (ranged.withColumn("_within", within).join(F.broadcast(starts), "_range")
+            .select(*keys, (F.col("_start") + F.col("_within")).cast("long").alias(name)))
+
+
 def series_positions(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Position of each row within its series and in the stacked panel.
 
     Series are stacked in key order (code point order for strings) and rows
-    within a series by period. ``row_pos`` is computed without a global
-    window over the data: rows are counted per series, a running sum over that
-    much smaller table gives each series' offset, and the offsets are joined
-    back.
+    within a series by period. Rows are counted per series, and the running
+    total of these counts gives each series' offset.
     """
     keys = keys or ["category"]
     numbered = panel.select(*keys, "period").withColumn(
         "series_pos", F.row_number().over(series_window(keys)))
     sizes = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    stacked = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("n").over(stacked), F.lit(0))
-                           .cast("long").alias("offset"))
-    return (numbered.join(offsets, keys)
+    return (numbered.join(running_totals(sizes, keys, "n", "offset"), keys)
             .select(*keys, "period", F.col("series_pos").cast("int").alias("series_pos"),
                     (F.col("offset") + F.col("series_pos") - 1).alias("row_pos")))
 

@@ -183,3 +183,17 @@ def test_forecast_rounds_half_to_even(spark):
     totals = fc.forecast_totals(fcst).first()
     assert totals.total == Decimal("0.26") and totals.n_series == 2
     assert not math.isnan(out[0])
+
+
+def test_running_totals_over_many_ranges_of_keys(spark):
+    rows = spark.range(500).select((F.col("id") * 7919 % 500).cast("string").alias("k"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.k: r.before for r in feat.running_totals(rows.repartition(3), ["k"], "id", "before").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    total = 0
+    for k, value in sorted((r.k, r.id) for r in rows.collect()):
+        assert got[k] == total
+        total += value
+    assert len(got) == 500

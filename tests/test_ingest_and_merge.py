@@ -5,6 +5,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from panelcast.operators import merge, state_table
 from panelcast.sources import exports
 from panelcast.sources.tables import ORDER_CHANGE_SCHEMA
@@ -68,6 +70,25 @@ def test_export_rerun_adds_nothing(spark):
     assert exports.write_ingest(lines, root).count() == 1
 
 
+def test_corrected_export_replaces_all_it_gave_before(spark, tmp_path):
+    good, bad = "PD-1,2024-01-05,2024,1,Pet Shop,1.00,1,1,1", "PD-2,2024-01-05,2024,1,Pet Shop,R$ 1,1,1,1"
+    other = {"orders_export_20240102_0000002.csv": [HEADER, good.replace("PD-1", "PD-9")]}
+    name = "orders_export_20240101_0000001.csv"
+
+    def run(text):
+        exports.write_ingest(export_lines(spark, {name: text}), str(tmp_path))
+        return [sorted(r[k] for r in exports.ingested(spark, str(tmp_path), t).collect())
+                for t, k in (("orders", "order_id"), ("quarantine", "reason"), ("rejected_files", "missing_column"))]
+
+    exports.write_ingest(export_lines(spark, other), str(tmp_path))
+    assert run([HEADER, good, bad]) == [["PD-1", "PD-9"], ["bad_net_revenue"], []]
+    assert run([HEADER, good, bad.replace("R$ ", "")]) == [["PD-1", "PD-2", "PD-9"], [], []]
+    # A run that stopped before it listed its files doesn't count.
+    lost = exports.accepted_rows(exports.classify_lines(export_lines(spark, {name: [HEADER, bad.replace("R$ 1", "7")]})))
+    lost.withColumn("run", F.lit("000000004-lost")).write.mode("append").partitionBy("run").parquet(f"{tmp_path}/orders")
+    assert run(["order_id", "PD-1"]) == [["PD-9"], ["rejected_file"], ["category"]]
+
+
 def _line(line_id, revenue, category="Pet Shop"):
     return (line_id, f"PD-{line_id}", 1, dt.date(2024, 1, 5), 2024, 1, category, 5001, 7,
             Decimal(revenue), 1.0, 1.0, 1, dt.datetime(2024, 1, 6))

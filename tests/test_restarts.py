@@ -1,6 +1,7 @@
 """Change feeds and revenue streams that are stopped midway and repeated."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -25,15 +26,31 @@ def test_repeated_refresh_moves_a_line_once(spark, tmp_path, stop):
     panel_refresh.build(spark, lines, state, panel)
     events = spark.createDataFrame([_moved(1, 1, 3, "B "), _event(2, 3, "D", 4)], ORDER_CHANGE_SCHEMA)
     state_table.merge(spark, state, events)
-    if stop == "while the panel is written":  # only one of the touched rows got there
-        half = rollup.monthly_panel(state_table.current(spark, state), unique=True).filter("category = 'b'")
-        half.withColumn("refresh", F.lit(1)).write.mode("append").parquet(panel)
+    if stop == "while the panel is written":  # only one of the touched months got there
+        half = spark.read.parquet(f"{panel}/sums").where("category = 'a'").withColumn("category", F.lit("B "))
+        half.withColumn("run", F.lit("000000001-lost")).write.mode("append").parquet(f"{panel}/sums")
     panel_refresh.refresh(spark, events, state, panel, progress)
     got = {r.category: r.revenue for r in panel_refresh.panel(spark, panel).collect()}
     assert got == {"a": Decimal("10.00"), "b": Decimal("10.00")}
     assert panel_refresh.last_applied(spark, progress) == 2
 
 
+def test_refreshes_in_any_grouping_equal_the_panel_of_the_current_lines(spark, tmp_path):
+    """Invented lines far apart, changed, moved, deleted and brought back by events out of order."""
+    r = random.Random(5)
+    lines = spark.createDataFrame([_line(i * 700_000, str(i), r.choice("ab")) for i in range(30)], LINE_SCHEMA)
+    events = [(_event(n, r.randrange(34) * 700_000, "D", r.randint(1, 20)) if n % 4 == 0 else
+               _moved(n, r.randrange(34) * 700_000, r.randint(1, 20), r.choice([" A", "b", "c", None]))) for n in range(1, 120)]
+    for k, groups in enumerate(([events], [events[60:], events[:70], events[30:50]])):
+        state, panel, progress = (str(tmp_path / f"{x}{k}") for x in ("state", "panel", "progress"))
+        panel_refresh.build(spark, lines, state, panel)
+        for some in groups:
+            panel_refresh.refresh(spark, spark.createDataFrame(some, ORDER_CHANGE_SCHEMA), state, panel, progress)
+        want = rollup.monthly_panel(state_table.current(spark, state), unique=True)
+        assert panel_refresh.panel(spark, panel).dtypes == want.dtypes
+        assert sorted(panel_refresh.panel(spark, panel).collect()) == sorted(want.collect())
+
+
 def test_compacted_table_still_ignores_older_events(spark, tmp_path):
     one, two = str(tmp_path / "one"), str(tmp_path / "two")
     state_table.create(spark.createDataFrame([_line(1, "1"), _line(2, "2")], LINE_SCHEMA), one)
