@@ -26,6 +26,16 @@ def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """All columns of a table, whatever characters their names have."""
+    return [column(c) for c in df.columns]
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unused(df: DataFrame, name: str) -> str:
     """A column name that the table doesn't have yet."""
     taken = {c.lower() for c in df.columns}

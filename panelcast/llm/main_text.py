@@ -39,8 +39,11 @@ OTHER_NAMES = _words("ad ads advert advertisement adverts banner breadcrumb brea
                      "notice popup promo promotion related share sharing sidebar social sponsor sponsored "
                      "subscribe teaser")
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Blocks that hold running text.
+TEXT_BLOCKS = _words("blockquote dd dt h1 h2 h3 h4 h5 h6 p pre td th")
+
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?][^>]*>""", re.S)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)"
 
 
@@ -58,22 +61,34 @@ class Element:
     removed: bool = field(default=False)
 
 
-def _has_other_name(attributes: str) -> bool:
+def _has_other_name(tag: str, attributes: str, content: bool) -> bool:
+    """Whether an element's names say that it isn't main text.
+
+    A heading, paragraph or the like is named for what it says, and inside an article a
+    header has its title.
+    """
+    if tag in TEXT_BLOCKS:
+        return False
     names = (re.findall("[a-z]+", n) for x in _NAMES.findall(attributes) for n in x.lower().split())
-    return any(words and OTHER_NAMES.issuperset(words) for words in names)
+    others = OTHER_NAMES - {"header", "masthead"} if content else OTHER_NAMES
+    return any(words and others.issuperset(words) for words in names)
 
 
-def _clear_names(elements: list[Element]) -> None:
-    """Ignore the names of the page's main element and first article, and of what is around them.
+def _clear_layout(elements: list[Element]) -> None:
+    """Don't hide the page's main element and first article, nor what is around them, for their names.
 
-    There they speak of the layout. Later articles can be comments or teasers.
+    There they speak of the layout. Later articles can be comments or teasers. Nor is a form
+    hidden that such an element is in, or that is most of the page.
     """
     main = next((e for e in elements if e.tag == "main"), None)
     inside = main or elements[0]
     article = next((e for e in elements if e.tag == "article" and inside.start <= e.start < inside.end), None)
     for e in (main, article):
         while e:
-            e.named, e = False, e.above
+            e.named, e.other, e = False, e.other and e.tag != "form", e.above
+    for e in elements:
+        if e.tag == "form" and 2 * (e.end - e.start) > elements[0].end:
+            e.other = False
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]]]:
@@ -122,7 +137,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]
                     break
         above = open_[-1]
         other = tag in NEVER_TEXT or tag == "header" and not above.content
-        named = tag not in ("html", "body") and _has_other_name(m[3])
+        named = tag not in ("html", "body") and _has_other_name(tag, m[3], above.content)
         open_.append(Element(tag, m.start(), above, other, named, above.content or tag in CONTENT))
         elements.append(open_[-1])
         if tag in RAW:
@@ -130,7 +145,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]
     if at < len(html) and not raw:
         pieces.append((at, len(html), open_[-1], fresh))
     close(0, len(html))
-    _clear_names(elements)
+    _clear_layout(elements)
     return elements, pieces
 
 
@@ -217,5 +232,6 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url", id_column: s
         return pa.array([main_text(h, frozenset(t or ())) for h, t in zip(html.to_pylist(), template.to_pylist())],
                         pa.string())
 
-    return (pages.join(sized(template), F.col(id_column) == F.col("id"), "left")
-            .select(id_column, url, text(F.col(html), F.col("template")).alias("text")))
+    rows = pages.select(F.col(id_column).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"))
+    return rows.join(sized(template), F.col("page") == F.col("id"), "left").select(
+        F.col("page").alias(id_column), F.col("url").alias(url), text(F.col("html"), F.col("template")).alias("text"))

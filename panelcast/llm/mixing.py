@@ -14,8 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import saved, sized
-from panelcast.llm.text import WHITE_SPACE
+from panelcast.llm.frames import column, saved, sized
+from panelcast.llm.text import WHITE_SPACE, compressed, restored
+from panelcast.session import ship_package
 
 #: Documents that one task puts in order at a time.
 SHARD_DOCUMENTS = 20_000
@@ -106,17 +107,23 @@ def positions() -> Column:
 
 
 def in_order(documents: DataFrame, plan: DataFrame, text: str = "text", source: str = "source",
-             id_column: str = "doc_id") -> DataFrame:
+             id_column: str = "doc_id", with_times: bool = True) -> DataFrame:
     """The documents of a schedule in the order of training, each as often as it is taken.
 
-    Adds ``_mix_hash``, the schedule's ``content_hash``, and ``_mix_position``, the time.
+    ``with_times`` adds ``_mix_hash``, the schedule's ``content_hash``, and ``_mix_position``, the time.
     """
+    ship_package(documents.sparkSession)
     taken = saved(plan.select(F.col(id_column).alias("_mix_id"), F.col("content_hash").alias("_mix_hash"),
                               F.explode(positions()).alias("_mix_position")), "mixing-plan")
     content = F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit(0), F.col(source))
-    return (documents.join(taken, documents[id_column].eqNullSafe(taken["_mix_id"]) & (content == F.col("_mix_hash")))
-            .repartitionByRange("_mix_position").sortWithinPartitions("_mix_position", "_mix_id")
-            .select(*documents.columns, "_mix_hash", "_mix_position"))
+    # Texts are shuffled twice, to their places in the plan and into order, and travel compressed.
+    rows = documents.select(F.col(id_column).alias("id"), content.alias("hash"), F.struct(*[
+        (compressed(F.col(text)) if c == text else column(c)).alias(c) for c in documents.columns]).alias("document"))
+    placed = (rows.join(taken, F.col("id").eqNullSafe(F.col("_mix_id")) & (F.col("hash") == F.col("_mix_hash")))
+              .repartitionByRange("_mix_position").sortWithinPartitions("_mix_position", "_mix_id"))
+    fields = {c: F.col("document").getField(c) for c in documents.columns}
+    return placed.select(*[(restored(x) if c == text else x).alias(c) for c, x in fields.items()],
+                         *(["_mix_hash", "_mix_position"] if with_times else []))
 
 
 def mix(documents: DataFrame, weights: DataFrame, text: str = "text", source: str = "source",
@@ -128,7 +135,7 @@ def mix(documents: DataFrame, weights: DataFrame, text: str = "text", source: st
     another are taken together. An empty table gives an empty result.
     """
     plan = schedule(documents, weights, text, source, id_column, max_repeats, seed)
-    return in_order(documents, plan, text, source, id_column).select(*documents.columns)
+    return in_order(documents, plan, text, source, id_column, with_times=False)
 
 
 def cycling_weights(documents: DataFrame, source: str = "source", cycle: int = 3) -> DataFrame:

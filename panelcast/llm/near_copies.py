@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.frames import saved, sized
+from panelcast.llm.frames import own_columns, saved, sized
 from panelcast.llm.text import Texts, in_pieces, mix, shingle_sets
 from panelcast.session import ship_package
 
@@ -307,4 +307,4 @@ def keep_one_of_each(documents: DataFrame, text: str = "text", id_column: str =
     """The documents without those that are near-duplicates of a kept one, with their own columns."""
     dropped = saved(near_groups(documents, text, id_column, percent).where(~F.col("kept"))
                     .select(id_column).distinct(), "near-dropped")
-    return documents.join(sized(dropped), id_column, "left_anti").select(*documents.columns)
+    return documents.join(sized(dropped), id_column, "left_anti").select(*own_columns(documents))

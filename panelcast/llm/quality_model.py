@@ -160,5 +160,5 @@ def labelled_rows(documents: DataFrame, labels: DataFrame, id_column: str = "doc
                   text: str = "text", label: str = "quality") -> DataFrame:
     """The texts of the labelled documents, as ``text`` and ``label``."""
     chosen = saved(labels.select(F.col(id_column).alias("labelled_id"), F.col(label).alias("label")), "quality-labels")
-    return documents.join(sized(chosen), F.col(id_column) == F.col("labelled_id")).select(
-        F.col(text).alias("text"), "label")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    return texts.join(sized(chosen), F.col("id") == F.col("labelled_id")).select("text", "label")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import saved, sized, unused
+from panelcast.llm.frames import column, own_columns, saved, sized, unused
 from panelcast.llm.text import SHINGLE_WORDS, WHITE_SPACE, Texts, in_pieces, mix, window_hashes
 from panelcast.session import ship_package
 
@@ -120,14 +120,15 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source",
     Repeated rows are judged one by one; an empty table gives an empty result.
     """
     ship_package(documents.sparkSession)
-    rest = [c for c in documents.columns if c not in (text, "measures", "base_failed", "kept")]
+    rest = [column(c) for c in documents.columns if c not in (text, "measures", "base_failed", "kept")]
     rows = saved(documents.select(*rest, measured(F.col(text)).alias("measures")), "quality-measures")
+    mark = unused(rows, "bad_host")
     bad = saved(host_verdicts(rows, host, "measures", max_rate).where(~F.col("host_kept"))
-                .select(F.col("host").alias(host), F.lit(True).alias("_bad_host")), "bad-hosts")
+                .select(F.col("host").alias(host), F.lit(True).alias(mark)), "bad-hosts")
     return (rows.join(sized(bad), host, "left")
             .withColumn("base_failed", base_failed(F.col("measures")))
-            .withColumn("kept", ~F.col("base_failed") & F.col("_bad_host").isNull())
-            .drop("_bad_host"))
+            .withColumn("kept", ~F.col("base_failed") & F.col(mark).isNull())
+            .drop(mark))
 
 
 def keep_good(documents: DataFrame, text: str = "text", host: str = "source",
@@ -139,4 +140,4 @@ def keep_good(documents: DataFrame, text: str = "text", host: str = "source",
     bad = saved(host_verdicts(rows.select(host, m), host, m, max_rate)
                 .where(~F.col("host_kept")).select(F.col("host").alias(host)), "bad-hosts")
     return rows.where(~base_failed(F.col(m))).drop(m).join(sized(bad), host, "left_anti").select(
-        *documents.columns)
+        *own_columns(documents))

@@ -13,6 +13,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
@@ -111,6 +114,27 @@ def in_pieces(column: pa.Array, limit: int = 1 << 19) -> Iterator[pa.Array]:
             yield column.slice(a, b - a)
 
 
+def compressed(text: Column) -> Column:
+    """Each text as a Zstandard frame; null stays null."""
+    @F.arrow_udf("binary")
+    def run(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor().compress
+        return pa.chunked_array([pa.array([None if t is None else pack(t.encode()) for t in p.to_pylist()], pa.binary())
+                                 for p in in_pieces(texts)], pa.binary()).combine_chunks()
+
+    return run(text.cast("string"))
+
+
+def restored(frame: Column) -> Column:
+    """The text of each frame that ``compressed`` made."""
+    @F.arrow_udf("string")
+    def run(frames: pa.Array) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pa.array([None if f is None else unpack(f).decode() for f in frames.to_pylist()], pa.string())
+
+    return run(frame)
+
+
 def window_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Hash of each run of ``size`` neighbouring words."""
     n = len(words) - size + 1

@@ -54,6 +54,17 @@ def test_layout_names_do_not_hide_the_article():
     assert text('<div class="cookie-notice">We use</div><div class="post ad">Buy</div><p>Story</p>') == "Story"
 
 
+def test_articles_keep_their_own_text():
+    text = main_text.main_text
+    assert text("<body><form id=f><div><p>Whole page in a form</p></div></form></body>") == "Whole page in a form"
+    assert text("<form><nav>menu</nav><article><p>Story</p><form><p>Sign up</p></form></article></form>") == "Story"
+    assert text('<article><h2 id="sharing">Sharing</h2><p data-id="notice">Read on</p></article>') == "Sharing\n\nRead on"
+    assert text('<article><div class="header"><h1>Title</h1></div><p>Story</p></article>') == "Title\n\nStory"
+    assert text("<p data-x=it's>Don't stop here.</p><p>End") == "Don't stop here.\n\nEnd"
+    assert text("<p data-x=it's>Stop here.</p><p title='a>b' hidden>End") == "Stop here.\n\nEnd"
+    assert text('<p title="open>Text</p>') == "Text"
+
+
 def test_recurring_subtrees_are_deleted(spark):
     body = lambda i: " ".join(words(i, 60))
     rows = [(i, f"http://a.example/{i}", f"<body><div><span>Site motto</span></div><p>{body(i)}</p></body>", "") for i in range(15)]
