@@ -6,11 +6,10 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.session import write_table
+from panelcast.session import read_if_there, write_table
 
 
 class Stages:
@@ -24,23 +23,15 @@ class Stages:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as e:
-            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-
     def finished(self) -> dict[str, str]:
         """Each finished stage and the path of its table."""
-        listed = self._read(f"{self.folder}/finished")
+        listed = read_if_there(self.spark, f"{self.folder}/finished")
         return {} if listed is None else {r.stage: r.path for r in listed.orderBy("path").collect()}
 
     def result(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table of a stage, built only if it isn't finished yet."""
         path = self.finished().get(stage)
-        table = None if path is None else self._read(path)
+        table = None if path is None else read_if_there(self.spark, path)
         if table is None:
             path = f"{self.folder}/{stage}-{uuid.uuid4().hex[:12]}"
             table = write_table(build(), path)

@@ -2,9 +2,11 @@
 
 A line is on time when it lands (``loaded_at``) before the first instant of
 the month after its booking month plus an allowance (30 days). Late lines
-go to a side table. Lines are deduplicated on ``line_id`` (copies carry the same
-``loaded_at``) and every batch adds its partial sums, in a partition named by the
-batch, so a batch repeated after a stop replaces its own sums. The partial sums
+go to a side table. Lines are deduplicated on ``line_id``: copies carry the same
+``loaded_at``, so each batch is held against the lines that earlier batches counted
+from the same span of time. No line is dropped for arriving out of order. Every batch
+adds its partial sums, in a partition named by the batch, so a batch repeated after a
+stop replaces its own sums. The partial sums
 also carry the latest ``loaded_at``, the arrival clock: a month is final once the
 clock has passed its deadline.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.labels import category_key
+from panelcast.session import read_if_there
 from panelcast.sources.tables import ORDER_LINE_SCHEMA
 
 KEY = ["category", "year", "month"]
@@ -33,9 +36,25 @@ def _replace(df: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _uncounted(lines: DataFrame, batch_id: int, counted_path: str) -> DataFrame:
+    """One row for each line of the batch that no earlier batch has counted."""
+    lines = lines.dropDuplicates(["line_id"])
+    counted = read_if_there(lines.sparkSession, counted_path, "line_id long, loaded_at timestamp, batch_id long")
+    if counted is None:
+        return lines
+    first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    earlier = counted.where((F.col("batch_id") < batch_id) & F.col("loaded_at").between(F.lit(first), F.lit(last)))
+    return lines.join(earlier.select("line_id"), "line_id", "left_anti")
+
+
 def add_batch(lines: DataFrame, batch_id: int, sums_path: str, late_path: str,
               allowance_days: int = 30) -> None:
-    """Add the partial sums and the late lines of one batch of distinct lines."""
+    """Add the partial sums and the late lines of one batch; copies of a line count once.
+
+    The ids of the counted lines are kept beside the sums.
+    """
+    counted_path = f"{sums_path.rstrip('/')}-lines"
+    lines = _uncounted(lines, batch_id, counted_path).persist()
     on_time = F.col("loaded_at") < deadline(allowance_days)
     sums = lines.groupBy(*KEY).agg(
         F.sum(F.when(on_time, F.col("net_revenue"))).alias("revenue"),
@@ -43,18 +62,18 @@ def add_batch(lines: DataFrame, batch_id: int, sums_path: str, late_path: str,
     _replace(sums, batch_id, sums_path)
     late = lines.filter(~on_time).withColumn("category", category_key(F.col("category")))
     _replace(late.filter(F.col("category").isNotNull()), batch_id, late_path)
+    _replace(lines.select("line_id", "loaded_at"), batch_id, counted_path)
+    lines.unpersist()
 
 
 def start_revenue_stream(spark: SparkSession, source_dir: str, sums_path: str,
                          late_path: str, checkpoint: str, allowance_days: int = 30,
-                         watermark_delay: str = "1 day",
                          max_files: int | None = None) -> StreamingQuery:
-    """Process the lines that have landed, in the order of ``loaded_at``, then stop."""
+    """Process the lines that have landed, in any order, then stop."""
     reader = spark.readStream.schema(ORDER_LINE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = (reader.parquet(source_dir).select("line_id", *KEY, "net_revenue", "loaded_at")
-             .withWatermark("loaded_at", watermark_delay).dropDuplicatesWithinWatermark(["line_id"]))
+    lines = reader.parquet(source_dir).select("line_id", *KEY, "net_revenue", "loaded_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

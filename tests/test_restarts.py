@@ -76,3 +76,9 @@ def test_repeated_batch_of_revenue_counts_once(spark, tmp_path):
     assert [tuple(r) for r in revenue_stream.totals(spark, sums).collect()] == [("pet", 2024, 1, Decimal("5.00"), 2)]
     assert revenue_stream.totals(spark, sums, ended=True).count() == 2
     assert [r.line_id for r in spark.read.parquet(late).collect()] == [4]
+    # Copies of counted lines, and a line that lands in order of neither batch.
+    stragglers = batch((1, "Pet", 1, "5", (1, 9)), (6, "pet", 1, "2", (1, 3)), (6, "pet", 1, "2", (1, 3)), (4, "PET", 1, "7", (3, 2)))
+    for _ in range(2):
+        revenue_stream.add_batch(stragglers, 2, sums, late)
+    assert [tuple(r) for r in revenue_stream.totals(spark, sums).collect()] == [("pet", 2024, 1, Decimal("7.00"), 3)]
+    assert [r.line_id for r in spark.read.parquet(late).collect()] == [4]
