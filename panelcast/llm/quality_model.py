@@ -1,8 +1,8 @@
 """A text quality classifier: a linear model on n-grams scaled by naive Bayes.
 
-The n-grams are runs of one to three word shapes: letters, capitals, digits and
-signs, each run of one kind written once, and a mark for a word that repeats the
-one before it. For each n-gram, the log of the ratio of its frequencies in good
+The n-grams are single words and pairs of them, with A-Z taken as a-z, and runs of one
+to three word shapes: letters, capitals, digits and signs, each run of one kind written
+once, and a mark for a word that repeats the one before it. For each n-gram, the log of the ratio of its frequencies in good
 and bad texts is counted over all labelled rows. Texts are vectors of these ratios
 where the n-gram occurs, and a hinge-loss model is fitted to them by dual
 coordinate descent.
@@ -14,21 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import saved, sized
+from panelcast.llm.frames import column, saved, sized
 from panelcast.llm.text import WHITE_SPACE, Texts, in_pieces, mix
 from panelcast.session import ship_package
 
-FEATURE_BITS = 16
-LONGEST = 3
+#: Bits of an n-gram's number; the first bit tells words from shapes.
+FEATURE_BITS = 18
+LONGEST_SHAPES, LONGEST_WORDS = 3, 2
 #: Labelled rows that the hinge-loss model is fitted to; the ratios count all of them.
 FITTED_ROWS = 20_000
 
 
-def _shapes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word's shape, and the text that the word is in."""
+def _words_and_shapes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each word and of its shape, and the text that the word is in."""
     starts, ends = texts.runs(WHITE_SPACE)
     words, owner = texts.hashes(starts, ends), texts.text_of(starts)
     kinds = np.arange(256, dtype=np.uint8)
@@ -45,20 +47,20 @@ def _shapes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     shapes = short.hashes(before[starts], before[ends])
     again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) + 1
     shapes[again] = 1
-    return shapes, owner
+    return texts.hashes(starts, ends, fold_case=True), shapes, owner
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text: the texts' indexes, ascending, and the n-grams' numbers."""
-    shapes, owner = _shapes(Texts(column))
-    keys, grams = [], np.zeros(len(shapes), dtype=np.uint64)
-    for n in range(LONGEST):
-        if len(shapes) <= n:
-            break
-        grams = mix(grams[:len(shapes) - n] * np.uint64(31) + shapes[n:] + np.uint64(n))
-        whole = owner[n:] == owner[:len(owner) - n]
-        number = (grams[whole] >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-        keys.append(owner[n:][whole] << FEATURE_BITS | number)
+    words, shapes, owner = _words_and_shapes(Texts(column))
+    keys = []
+    for kind, (items, longest) in enumerate(((shapes, LONGEST_SHAPES), (words, LONGEST_WORDS))):
+        grams = np.zeros(len(items), dtype=np.uint64)
+        for n in range(min(longest, len(items))):
+            grams = mix(grams[:len(items) - n] * np.uint64(31) + items[n:] + np.uint64(n))
+            whole = owner[n:] == owner[:len(owner) - n]
+            number = (grams[whole] >> np.uint64(65 - FEATURE_BITS)).astype(np.int64)
+            keys.append((owner[n:][whole] << 1 | kind) << FEATURE_BITS - 1 | number)
     keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.int64)
     return keys >> FEATURE_BITS, keys & (1 << FEATURE_BITS) - 1
 
@@ -129,28 +131,30 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", smoothing
     """Learn from texts with labels 0 and 1; rows with another or no label are left out.
 
     The ratios are counted over all rows. The linear model is fitted to
-    ``fitted_rows`` of them, chosen by a hash of the text; both classes weigh the same.
+    ``fitted_rows`` of them, chosen by a hash of the whole row; both classes weigh the same.
     With labels of one class only, or none, every text scores the same.
     """
     ship_package(labelled.sparkSession)
     rows = saved(labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(label).cast("int").alias("label"), F.xxhash64(text).alias("order"),
+        F.col(label).cast("int").alias("label"), F.xxhash64(*[column(c) for c in labelled.columns if c != label]).alias("order"),
         _feature_lists(F.col(text)).alias("features")), "quality-features")
     sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     good, bad = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
     if len(sizes) < 2:
         return QualityModel(good, 1.0 if sizes.get(1) else -1.0 if sizes else 0.0)
-    # One row per feature at most, of which there are 2**16.
-    for r in (rows.select("label", F.explode("features").alias("feature")).groupBy("feature")
-              .agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()):
-        good[r.feature], bad[r.feature] = r.good, r.n - r.good
+    # One row per feature at most, of which there are 2**18.
+    counts = (rows.select("label", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.sum("label").alias("good"), F.count("*").alias("n")).toArrow())
+    number, good_rows, all_rows = (counts[c].to_numpy() for c in ("feature", "good", "n"))
+    good[number], bad[number] = good_rows, all_rows - good_rows
     seen = good + bad > 0
     ratio = np.log((good + smoothing) / (sizes[1] + 2 * smoothing)) - np.log(
         (bad + smoothing) / (sizes[0] + 2 * smoothing))
     ratio[~seen] = 0
     sample = rows.orderBy("order", "label").limit(fitted_rows).select("label", "features").toArrow()
     labels = sample["label"].to_numpy()
-    lists = [np.asarray(x, dtype=np.int64) for x in sample["features"].to_pylist()]
+    sizes_of = pc.list_value_length(sample["features"]).to_numpy()
+    lists = np.split(pc.list_flatten(sample["features"]).to_numpy(), np.cumsum(sizes_of)[:-1])
     share = np.where(labels == 1, (labels == 1).mean(), (labels == 0).mean())
     weights = dual_coordinate_descent(lists, ratio, np.where(labels == 1, 1.0, -1.0), cost * 0.5 / share)
     return QualityModel(weights[:-1] * ratio, float(weights[-1]))
@@ -158,7 +162,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", smoothing
 
 def labelled_rows(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                   text: str = "text", label: str = "quality") -> DataFrame:
-    """The texts of the labelled documents, as ``text`` and ``label``."""
+    """The texts of the labelled documents, as ``id``, ``text`` and ``label``."""
     chosen = saved(labels.select(F.col(id_column).alias("labelled_id"), F.col(label).alias("label")), "quality-labels")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    return texts.join(sized(chosen), F.col("id") == F.col("labelled_id")).select("text", "label")
+    return texts.join(sized(chosen), F.col("id") == F.col("labelled_id")).select("id", "text", "label")

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from panelcast.llm import main_text, quality_model, quality_rules, web_archive
+from panelcast.llm import jobs, main_text, quality_model, quality_rules, web_archive
 from tests.llm.conftest import words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -124,6 +124,47 @@ def test_classifier_on_held_out_texts(spark):
     assert 0 <= spark.createDataFrame([(None,)], "text string").select(model.score(F.col("text"))).first()[0] <= 1
 
 
+def test_classifier_tells_words_apart(spark):
+    """Two invented vocabularies with equal shapes; labels of held-out rows never reach the model."""
+    r = random.Random(8)
+    vocabularies = [["".join(r.choices("abcdefgh", k=5)) for _ in range(60)] for _ in range(2)]
+    rows = [(i, " ".join(r.choices(vocabularies[i % 2], k=12)), i % 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality_model.fit(df.where("doc_id < 200"))
+    scored = df.where("doc_id >= 200").withColumn("score", model.score(F.col("text"))).collect()
+    assert sum((x.score >= 0.5) == (x.label == 1) for x in scored) >= 0.97 * len(scored)
+
+
+def test_dual_coordinate_descent_finds_the_least_loss():
+    """No small change of the weights lowers the hinge loss and penalty that the solver minimises."""
+    import numpy as np
+    r = np.random.default_rng(3)
+    rows = [np.sort(r.choice(12, 4, replace=False)) for _ in range(60)]
+    signs = np.where([3 in x or r.random() < 0.2 for x in rows], 1.0, -1.0)
+    scale, cost = r.normal(size=12), np.full(60, 0.5)
+    x = np.zeros((60, 13))
+    for i, row in enumerate(rows):
+        x[i, row], x[i, 12] = scale[row], 1
+
+    def loss(w):
+        return w @ w / 2 + (cost * np.maximum(0, 1 - signs * (x @ w))).sum()
+
+    found = quality_model.dual_coordinate_descent(rows, scale, signs, cost, rounds=3000, tolerance=1e-9)
+    assert all(loss(found) <= loss(found + r.normal(scale=s, size=13)) + 1e-6 for s in (1e-3, 1e-2, 0.1, 1) for _ in range(200))
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path):
+    from zlib import crc32
+    docs = [(i, " ".join(words(i, 20)).upper() if i % 4 == 0 else " ".join(words(i, 20)), "x") for i in range(120)]
+    scores = []
+    for k, wrong in enumerate((False, True)):
+        labels = [(i, int((i % 4 > 0) != (wrong and crc32(str(i).encode()) % 3 == 1)), 0) for i in range(120)]
+        spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/{k}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{k}/labels.parquet")
+        scores.append(sorted(jobs.quality_scores(spark, f"{tmp_path}/{k}").collect()))
+    assert scores[0] == scores[1]
+
+
 def test_empty_tables(spark, no_documents):
     pages = spark.createDataFrame([], PAGES)
     assert web_archive.read_archives(web_archive.write_archives(pages)).count() == 0
