@@ -130,7 +130,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", smoothing
         cost: float = 1.0, fitted_rows: int = FITTED_ROWS) -> QualityModel:
     """Learn from texts with labels 0 and 1; rows with another or no label are left out.
 
-    The ratios are counted over all rows. The linear model is fitted to
+    The ratios are counted over all rows. The linear model is fitted to about
     ``fitted_rows`` of them, chosen by a hash of the whole row; both classes weigh the same.
     With labels of one class only, or none, every text scores the same.
     """
@@ -151,7 +151,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", smoothing
     ratio = np.log((good + smoothing) / (sizes[1] + 2 * smoothing)) - np.log(
         (bad + smoothing) / (sizes[0] + 2 * smoothing))
     ratio[~seen] = 0
-    sample = rows.orderBy("order", "label").limit(fitted_rows).select("label", "features").toArrow()
+    share = fitted_rows / sum(sizes.values())
+    sample = (rows.where(F.pmod("order", F.lit(1_000_000)) < share * 1_000_000)
+              .toArrow().sort_by([("order", "ascending"), ("label", "ascending")]).combine_chunks())
     labels = sample["label"].to_numpy()
     sizes_of = pc.list_value_length(sample["features"]).to_numpy()
     lists = np.split(pc.list_flatten(sample["features"]).to_numpy(), np.cumsum(sizes_of)[:-1])
