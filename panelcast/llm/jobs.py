@@ -91,7 +91,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = _table(spark, tables_dir, "documents")
     plan = saved(mixing.schedule(documents, mixing.cycling_weights(documents)), "mixture-schedule")
-    mixed = saved(mixing.in_order(documents, plan), "mixture")
+    mixed = saved(mixing.in_order(documents, plan, compress=True), "mixture")
     times = mixed.groupBy(F.col("doc_id").alias("_mix_id"), "_mix_hash").agg(
         F.sort_array(F.collect_set("_mix_position")).alias("positions"))
     found = plan.join(times, F.col("doc_id").eqNullSafe(F.col("_mix_id")) & (F.col("content_hash") == F.col("_mix_hash")),

@@ -107,22 +107,24 @@ def positions() -> Column:
 
 
 def in_order(documents: DataFrame, plan: DataFrame, text: str = "text", source: str = "source",
-             id_column: str = "doc_id", with_times: bool = True) -> DataFrame:
+             id_column: str = "doc_id", with_times: bool = True, compress: bool = False) -> DataFrame:
     """The documents of a schedule in the order of training, each as often as it is taken.
 
     ``with_times`` adds ``_mix_hash``, the schedule's ``content_hash``, and ``_mix_position``, the time.
+    ``compress`` moves a third less data, but needs memory for Python workers.
     """
     ship_package(documents.sparkSession)
     taken = saved(plan.select(F.col(id_column).alias("_mix_id"), F.col("content_hash").alias("_mix_hash"),
                               F.explode(positions()).alias("_mix_position")), "mixing-plan")
     content = F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit(0), F.col(source))
-    # Texts are shuffled twice, to their places in the plan and into order, and travel compressed.
+    # Texts are shuffled twice: to their places in the plan, and into order.
+    pack, unpack = (compressed, restored) if compress else (lambda x: x, lambda x: x)
     rows = documents.select(F.col(id_column).alias("id"), content.alias("hash"), F.struct(*[
-        (compressed(F.col(text)) if c == text else column(c)).alias(c) for c in documents.columns]).alias("document"))
+        (pack(F.col(text)) if c == text else column(c)).alias(c) for c in documents.columns]).alias("document"))
     placed = (rows.join(taken, F.col("id").eqNullSafe(F.col("_mix_id")) & (F.col("hash") == F.col("_mix_hash")))
               .repartitionByRange("_mix_position").sortWithinPartitions("_mix_position", "_mix_id"))
     fields = {c: F.col("document").getField(c) for c in documents.columns}
-    return placed.select(*[(restored(x) if c == text else x).alias(c) for c, x in fields.items()],
+    return placed.select(*[(unpack(x) if c == text else x).alias(c) for c, x in fields.items()],
                          *(["_mix_hash", "_mix_position"] if with_times else []))
 
 

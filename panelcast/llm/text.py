@@ -130,7 +130,8 @@ def restored(frame: Column) -> Column:
     @F.arrow_udf("string")
     def run(frames: pa.Array) -> pa.Array:
         unpack = zstandard.ZstdDecompressor().decompress
-        return pa.array([None if f is None else unpack(f).decode() for f in frames.to_pylist()], pa.string())
+        return pa.chunked_array([pa.array([None if f is None else unpack(f).decode() for f in p.to_pylist()], pa.string())
+                                 for p in in_pieces(frames)], pa.string()).combine_chunks()
 
     return run(frame)
 
