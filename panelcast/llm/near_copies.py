@@ -9,13 +9,14 @@
    threshold end up in the same one.
 3. Within a cluster, full shingle sets are compared, and only as many links are
    kept as are needed to connect what belongs together. A large cluster is cut
-   into blocks that are compared pair by pair in separate tasks.
+   into blocks. Each is compared within itself and with a few common pivots. Only
+   sets that this leaves apart from the rest are compared with the other blocks.
 4. The components of the confirmed links are the groups of near-duplicates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ CLUSTER_SHARE = 0.45
 BLOCK_SHINGLES = 2_000_000
 #: Texts that a task compares at once.
 BLOCK_TEXTS = 1000
+#: Sets of a large cluster that each of its blocks is compared with.
+PIVOTS = 4
 #: Signatures that a task holds at once.
 HELD_SIGNATURES = 50_000
 _STRIP = 1 << 14
@@ -243,33 +246,97 @@ def _clusters(sketches: DataFrame) -> DataFrame:
     return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
 
 
+def _compare_in_cells(documents: DataFrame, members: DataFrame, text: str, id_column: str, cells: Column,
+                      compare: Callable[[pa.Table], pa.Table], kind: str) -> DataFrame:
+    """Bring the shingle sets of ``members`` to their ``cells`` and compare each cell in one piece."""
+    rows = documents.select(F.col(id_column).alias("text_id"), F.col(text).alias("text")).join(
+        sized(members), F.col("text_id") == F.col("id"))
+    sets = rows.select(*members.columns, _shingles(F.col("text")).alias("shingles"))
+    return (sets.select("*", F.explode(cells).alias("cell")).select(*members.columns, "shingles", "cell.*")
+            .groupBy("component", "one", "two").applyInArrow(compare, kind))
+
+
+def _sets(group: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+
+
+def _linked_in_blocks(documents: DataFrame, clusters: DataFrame, sketches: DataFrame, text: str, id_column: str,
+                      percent: int) -> DataFrame:
+    """What each set is linked with in its own block of its cluster.
+
+    ``root`` is the smallest set reachable there. A cluster of several blocks has pivots, which
+    are in all of them; ``pivot`` is the smallest one reachable.
+    """
+    weighed = clusters.join(sketches.select(F.col("id").alias("node"), "n_shingles"), "node")
+    part = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
+    weights = weighed.groupBy("component").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"),
+        F.array_compact(F.array(*[F.min(F.when(part == k, F.col("node"))) for k in range(PIVOTS)])).alias("pivots"))
+    members = saved(clusters.join(weights, "component").select(
+        F.col("node").alias("id"), "component", "blocks",
+        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
+        (F.expr("blocks > 1") & F.array_contains("pivots", F.col("node"))).alias("is_pivot")), "near-members")
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        ids, is_pivot = group["id"].to_numpy(), group["is_pivot"].to_numpy()
+        sets, forest = _sets(group), _Forest(len(ids))
+        for i, j in links_within(sets, np.zeros(len(ids)), percent):
+            forest.join(i, j)
+        roots = [forest.root(i) for i in range(len(ids))]
+        pivots = {roots[i]: int(ids[i]) for i in np.flatnonzero(is_pivot)[::-1]}
+        return pa.table({"id": ids, "component": group["component"], "blocks": group["blocks"], "block": group["block"],
+                         "own": pa.array(group["block"].to_numpy() == group["one"].to_numpy()),
+                         "n_shingles": [len(s) for s in sets], "root": ids[roots],
+                         "pivot": pa.array([pivots.get(r) for r in roots], pa.int64())})
+
+    cell = lambda block: F.struct(block.alias("one"), F.lit(0).alias("two"))
+    cells = F.when(F.col("is_pivot"), F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), cell)).otherwise(
+        F.array(cell(F.col("block"))))
+    return _compare_in_cells(documents, members, text, id_column, cells, compare,
+                             "id long, component long, blocks int, block int, own boolean, n_shingles long, "
+                             "root long, pivot long")
+
+
+def _left_apart(linked: DataFrame) -> DataFrame:
+    """The members of the clusters in which some sets aren't linked with the pivot that most are linked with."""
+    own = linked.where("own and blocks > 1")
+    main = (own.where("pivot is not null").groupBy("component", "pivot").agg(F.count("*").alias("n"))
+            .groupBy("component").agg(F.max(F.struct("n", "pivot"))["pivot"].alias("main")))
+    rows = own.join(main, "component").groupBy("id", "component", "blocks", "block").agg(
+        F.max(F.coalesce(F.expr("pivot <> main"), F.lit(True))).alias("apart"), F.max("n_shingles").alias("n_shingles"))
+    asked = rows.where("apart").groupBy("component").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("asked_blocks"))
+    return rows.join(asked, "component").drop("n_shingles")
+
+
 def _confirmed_links(documents: DataFrame, sketches: DataFrame, text: str, id_column: str,
                      percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between sets whose full similarity reaches the threshold."""
+    """Links ``a``, ``b`` between sets whose full similarity reaches the threshold.
+
+    They connect all that belongs together. Sets linked with their cluster's main pivot are
+    connected already, so only the others are compared with the cluster's other blocks.
+    """
     clusters = saved(_clusters(sketches), "near-clusters")
-    weights = (clusters.join(sketches.select(F.col("id").alias("node"), "n_shingles"), "node")
-               .groupBy("component").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS))
-                    .cast("int").alias("blocks")))
-    members = saved(clusters.join(weights, "component").select(
-        F.col("node").alias(id_column), "component", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "near-members")
-    rows = documents.select(id_column, text).join(sized(members), id_column)
-    sets = rows.select(F.col(id_column).alias("id"), "component", "blocks", "block",
-                       _shingles(F.col(text)).alias("shingles"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = sets.withColumn("other", other).select(
-        "id", "component", "block", "shingles", F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"))
+    linked = saved(_linked_in_blocks(documents, clusters, sketches, text, id_column, percent), "near-blocks")
+    links = linked.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b"))
+    members = saved(_left_apart(linked), "near-apart")
+    if members.isEmpty():
+        return links
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
-        ids = group["id"].to_numpy()
-        shingles = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
-        pairs = np.array(list(links_within(shingles, group["block"].to_numpy(), percent)),
-                         dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]].astype(np.int64), "b": ids[pairs[:, 1]].astype(np.int64)})
+        asked, ids = group["asked"].to_numpy(), group["id"].to_numpy()
+        found = links_within(_sets(group), asked, percent) if asked.min() != asked.max() else ()
+        pairs = np.array(list(found), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    return sets.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    upto = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    cell = lambda one, two, asked: F.struct(one.alias("one"), two.alias("two"), F.lit(asked).alias("asked"))
+    place = F.pmod(F.xxhash64("id"), F.col("asked_blocks")).cast("int")
+    held = F.transform(upto("asked_blocks"), lambda k: cell(k, F.col("block"), 0))
+    asked = F.transform(upto("blocks"), lambda k: cell(place, k, 1))
+    cells = F.when(F.col("apart"), F.concat(held, asked)).otherwise(held)
+    return links.unionByName(_compare_in_cells(documents, members, text, id_column, cells, compare, "a long, b long"))
 
 
 def near_groups(documents: DataFrame, text: str = "text", id_column: str = "doc_id",
