@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import ascii_lower
+from panelcast.llm.frames import ascii_lower, is_small, saved
 from panelcast.llm.text import WHITE_SPACE
 
+#: Parts into which the lines of each key are split where they can't be looked up in a small table.
+SALTS = 16
+
 
 def _line_keys(documents: DataFrame, names: list[str], text: str, min_chars: int) -> DataFrame:
     """Names, position and a 128-bit hash of each line's key, for keys that are long enough."""
@@ -44,7 +47,7 @@ def drop_common_lines(documents: DataFrame, text: str = "text", id_column: str =
     keys = _line_keys(rows, names, "content", min_chars)
     common = (keys.select("hash", "hash2", *names).distinct().groupBy("hash", "hash2").count()
               .where(F.col("count") >= min_documents).select("hash", "hash2"))
-    dropped = (keys.join(common, ["hash", "hash2"]).groupBy(*names)
+    dropped = (_with_common(keys, saved(common, "common-lines")).groupBy(*names)
                .agg(F.collect_set("position").alias("dropped"))
                .select(F.col("id").alias("d_id"), F.col("content_hash").alias("d_hash"), "dropped"))
     marked = rows.select(*names, F.split("content", "\n", -1).alias("lines")).join(
@@ -55,6 +58,20 @@ def drop_common_lines(documents: DataFrame, text: str = "text", id_column: str =
                          F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
+def _with_common(keys: DataFrame, common: DataFrame) -> DataFrame:
+    """The lines whose key is common.
+
+    A large table of common keys is repeated once for each salt, so that the lines of one very
+    common key are spread over many tasks.
+    """
+    if is_small(common):
+        return keys.join(F.broadcast(common), ["hash", "hash2"])
+    salt = F.pmod(F.xxhash64("content_hash", "position"), F.lit(SALTS))
+    return keys.withColumn("salt", salt).join(
+        common.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")),
+        ["hash", "hash2", "salt"])
+
+
 def _without(lines: str, dropped: str) -> Column:
     """The lines at the positions that aren't dropped, joined by line feeds."""
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelcast.session import new_workspace, write_table
 
@@ -18,12 +19,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_workspace(df.sparkSession, name))
 
 
+def is_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
+    """Whether a saved table has at most ``limit`` rows, with each entry of a list counted like a row."""
+    lists = [F.greatest(F.size(column(f.name)), F.lit(0)) for f in df.schema if isinstance(f.dataType, ArrayType)]
+    if not lists:
+        return df.limit(limit + 1).count() <= limit
+    return (df.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0) <= limit
+
+
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a saved table for broadcast if it has at most ``limit`` rows.
+    """Mark a saved table for broadcast if it is small.
 
     A larger table comes back as it is, and Spark joins it by shuffling.
     """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    return F.broadcast(df) if is_small(df, limit) else df
 
 
 def own_columns(df: DataFrame) -> list[Column]:
