@@ -2,7 +2,9 @@
 
 The subtrees of each page's element tree are hashed and counted per host. A subtree
 that recurs on many different pages of its host is part of the site's template and is
-deleted; copies of a page count once.
+deleted; copies of a page count once. Menus and boxes whose words change from page to
+page are recognised by their structure: the elements and their names, without text and
+link targets.
 What is left is read without elements that are never main text by their kind or
 name, and from the page's article where it marks one.
 """
@@ -10,7 +12,7 @@ name, and from the page's article where it marks one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
@@ -44,6 +46,7 @@ TEXT_BLOCKS = _words("blockquote dd dt h1 h2 h3 h4 h5 h6 p pre td th")
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_WORD = re.compile("[a-z]+")
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)"
 
 
@@ -57,6 +60,7 @@ class Element:
     other: bool  #: never main text by its kind
     named: bool  #: marked by a name as something other than main text
     content: bool  #: inside an article
+    names: str = ""  #: the words of its class, id and role
     end: int = -1
     removed: bool = field(default=False)
 
@@ -69,7 +73,7 @@ def _has_other_name(tag: str, attributes: str, content: bool) -> bool:
     """
     if tag in TEXT_BLOCKS:
         return False
-    names = (re.findall("[a-z]+", n) for x in _NAMES.findall(attributes) for n in x.lower().split())
+    names = (_WORD.findall(n) for x in _NAMES.findall(attributes) for n in x.lower().split())
     others = OTHER_NAMES - {"header", "masthead"} if content else OTHER_NAMES
     return any(words and others.issuperset(words) for words in names)
 
@@ -138,7 +142,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]
         above = open_[-1]
         other = tag in NEVER_TEXT or tag == "header" and not above.content
         named = tag not in ("html", "body") and _has_other_name(tag, m[3], above.content)
-        open_.append(Element(tag, m.start(), above, other, named, above.content or tag in CONTENT))
+        names = " ".join(_WORD.findall(" ".join(_NAMES.findall(m[3])).lower())) if m[3] else ""
+        open_.append(Element(tag, m.start(), above, other, named, above.content or tag in CONTENT, names))
         elements.append(open_[-1])
         if tag in RAW:
             raw = tag
@@ -149,9 +154,12 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, Element, bool]
     return elements, pieces
 
 
+def _hash(data: bytes) -> int:
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
 def _key(html: str, e: Element) -> int:
-    digest = blake2b(html[e.start:e.end].encode("utf-8", "replace"), digest_size=8).digest()
-    return int.from_bytes(digest, "little", signed=True)
+    return _hash(html[e.start:e.end].encode("utf-8", "replace"))
 
 
 def _may_be_template(e: Element, size: int) -> bool:
@@ -161,10 +169,46 @@ def _may_be_template(e: Element, size: int) -> bool:
             and 3 * (e.end - e.start) < size)
 
 
+def _slots(elements: list[Element], pieces: list[tuple[int, int, Element, bool]], size: int) -> dict[int, int]:
+    """Hashes of the structure of menus and small boxes outside the article, by the element's id.
+
+    A menu's text is mostly links. A box has a name, no heading or paragraph, less than a tenth of
+    the page's text, and a structure that the page has only once, as parts of a story recur.
+    Repeated parts count once, so menus of different length are alike.
+    """
+    text = dict.fromkeys(map(id, elements), 0)
+    links, blocks, inside = text.copy(), text.copy(), {id(e): [] for e in elements}
+    for start, end, e, _ in pieces:
+        text[id(e)] += end - start
+    shapes = {}
+    for e in reversed(elements):  # an element comes after the one around it
+        k = id(e)
+        links[k] = text[k] if e.tag == "a" else links[k]
+        shapes[k] = _hash(f"{e.tag} {e.names} {sorted(set(inside[k]))}".encode())
+        if e.above is not None:
+            above = id(e.above)
+            text[above] += text[k]
+            links[above] += links[k]
+            blocks[above] += blocks[k] + (e.tag in TEXT_BLOCKS or e.tag in CONTENT)
+            inside[above].append(shapes[k])
+    times = Counter(shapes.values())
+    whole = text[id(elements[0])]
+
+    def is_slot(e: Element) -> bool:
+        k = id(e)
+        if e.content or e.tag in TEXT_BLOCKS or not text[k] or not _may_be_template(e, size):
+            return False
+        return 2 * links[k] > text[k] or bool(e.names) and not blocks[k] and 10 * text[k] < whole and times[shapes[k]] == 1
+
+    return {id(e): shapes[id(e)] for e in elements if is_slot(e)}
+
+
 def subtree_keys(html: str | None) -> list[int]:
-    """Distinct hashes of the page's subtrees that could be template."""
+    """Distinct hashes of the page's subtrees that could be template, by content and by structure."""
     html = html or ""
-    return sorted({_key(html, e) for e in parse(html)[0] if _may_be_template(e, len(html))})
+    elements, pieces = parse(html)
+    return sorted({_key(html, e) for e in elements if _may_be_template(e, len(html))}
+                  | set(_slots(elements, pieces, len(html)).values()))
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -175,8 +219,9 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     html = html or ""
     elements, pieces = parse(html)
     if template:
+        slots = _slots(elements, pieces, len(html))
         for e in elements:
-            e.removed = _may_be_template(e, len(html)) and _key(html, e) in template
+            e.removed = slots.get(id(e)) in template or _may_be_template(e, len(html)) and _key(html, e) in template
     hidden: dict[int, bool] = {}
     for e in elements:  # an element comes after the one around it
         above = e.above is not None and hidden[id(e.above)]
@@ -218,7 +263,7 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url", id_column: s
     """Every page's id, url and main ``text``.
 
     Subtrees that recur on at least ``min_pages`` pages of a host with different
-    content are deleted. Null and empty pages have an empty text. Pages whose url
+    content are deleted, and so are menus and small boxes whose structure does. Null and empty pages have an empty text. Pages whose url
     has no host form one host. Rows that repeat an id each come back. An empty table
     gives an empty result.
     """

@@ -87,6 +87,32 @@ def test_template_is_judged_by_different_pages(spark):
     assert all(got[100 + i] == body(i) for i in range(100))
 
 
+def test_menus_and_boxes_go_by_their_structure(spark):
+    """Menus and adverts, made up for the test, have other words on every page and no telling names."""
+    body = lambda i: "</p><p>".join(" ".join(words(100 * i + k, 40)) for k in range(3))
+    menu = lambda i: "".join(f'<li><a href="/{w}">{w}</a></li>' for w in words(i, 4 + i % 3))
+    page = lambda i: (f'<body><div class="q"><ul>{menu(i)}</ul></div><div class="k">{" ".join(words(i + 50, 5))}</div>'
+                      f'<div class="z"><p>{body(i)}</p></div></body>')
+    rows = [(i, f"http://a.example/{i}", page(i), "") for i in range(15)] + [(99, "http://b.example/", page(99), "")]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == body(i).replace("</p><p>", "\n\n") for i in range(15))
+    assert got[99].startswith(words(99, 4)[0])
+
+
+def test_template_counts_match_a_plain_count(spark):
+    """The subtrees deleted from each page against a count over all pages in memory."""
+    box = lambda i: f'<div><span>Motto {i % 3}</span></div><div class="k">{words(i, 2)[0]}</div>'
+    rows = [(i, f"http://h{i % 2}.example/{i}", f"<body>{box(i)}<p>{' '.join(words(i % 40, 50))}</p></body>", "") for i in range(60)]
+    pages_of = {}
+    for _, url, html, _ in rows:
+        for key in main_text.subtree_keys(html):
+            pages_of.setdefault((url.split("/")[2], key), set()).add(html)
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, PAGES), min_pages=9).collect()}
+    for i, url, html, _ in rows:
+        template = {k for k in main_text.subtree_keys(html) if len(pages_of[url.split("/")[2], k]) >= 9}
+        assert template and got[i] == main_text.main_text(html, frozenset(template))
+
+
 def test_quality_measures(documents):
     for r in quality_rules.judge(documents).join(documents.select("doc_id", "text").distinct(), "doc_id").collect():
         text = r.text or ""
