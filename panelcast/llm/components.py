@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.frames import saved
 
+LINKS_PER_FILE = 1_000_000
+
 
 def _stars(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each pair's ``b`` to the centre of ``a``."""
@@ -45,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        edges = saved(_small_star(_large_star(edges)), "components")
+        # a step never adds links, so their number says how many files suffice
+        edges = saved(_small_star(_large_star(edges)).coalesce(state[0] // LINKS_PER_FILE + 1), "components")
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
                              .distinct())

@@ -320,6 +320,8 @@ def _confirmed_links(documents: DataFrame, sketches: DataFrame, text: str, id_co
     clusters = saved(_clusters(sketches), "near-clusters")
     linked = saved(_linked_in_blocks(documents, clusters, sketches, text, id_column, percent), "near-blocks")
     links = linked.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b"))
+    if linked.where("blocks > 1").isEmpty():
+        return links
     members = saved(_left_apart(linked), "near-apart")
     if members.isEmpty():
         return links
