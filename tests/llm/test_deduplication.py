@@ -130,3 +130,10 @@ def test_empty_tables(no_documents):
     for run in (exact_copies.mark_copies, exact_copies.keep_one_copy, common_lines.drop_common_lines,
                 near_copies.near_groups, near_copies.keep_one_of_each):
         assert run(no_documents).where(F.lit(True)).count() == 0
+
+
+def test_common_lines_by_salted_keys(documents, monkeypatch):
+    """A table of common lines too large to send to every task gives the same texts."""
+    expected = Counter(map(tuple, common_lines.drop_common_lines(documents).collect()))
+    monkeypatch.setattr(common_lines, "is_small", lambda table: False)
+    assert Counter(map(tuple, common_lines.drop_common_lines(documents).collect())) == expected
