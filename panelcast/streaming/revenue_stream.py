@@ -38,13 +38,14 @@ def _replace(df: DataFrame, batch_id: int, path: str) -> None:
 
 def _uncounted(lines: DataFrame, batch_id: int, counted_path: str) -> DataFrame:
     """One row for each line of the batch that no earlier batch has counted."""
-    lines = lines.dropDuplicates(["line_id"])
+    distinct = lines.dropDuplicates(["line_id"])
     counted = read_if_there(lines.sparkSession, counted_path, "line_id long, loaded_at timestamp, batch_id long")
     if counted is None:
-        return lines
+        return distinct
+    # The span comes from the batch as it landed, so that copies are removed only once, below.
     first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     earlier = counted.where((F.col("batch_id") < batch_id) & F.col("loaded_at").between(F.lit(first), F.lit(last)))
-    return lines.join(earlier.select("line_id"), "line_id", "left_anti")
+    return distinct.join(earlier.select("line_id"), "line_id", "left_anti")
 
 
 def add_batch(lines: DataFrame, batch_id: int, sums_path: str, late_path: str,
@@ -76,9 +77,7 @@ def start_revenue_stream(spark: SparkSession, source_dir: str, sums_path: str,
     lines = reader.parquet(source_dir).select("line_id", *KEY, "net_revenue", "loaded_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         add_batch(batch, batch_id, sums_path, late_path, allowance_days)
-        batch.unpersist()
 
     return (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
