@@ -58,10 +58,14 @@ def _signed_sums(images: DataFrame) -> DataFrame:
 
 
 def _write(panel_path: str, run: str, images: DataFrame, sums: DataFrame) -> None:
-    """Store a run's line images and sums, and then list the run as finished."""
+    """Store a run's sums and line images, and then list the run as finished.
+
+    The sums come first: a write to the line images makes Spark drop cached tables that were read
+    from them, and the run's old images would be looked up again.
+    """
+    sums.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{panel_path}/sums")
     (images.withColumns({"run": F.lit(run), "id_range": _range_of(F.col("line_id"))}).repartition("id_range")
      .write.mode("append").partitionBy("id_range").parquet(f"{panel_path}/lines"))
-    sums.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{panel_path}/sums")
     images.sparkSession.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{panel_path}/runs")
 
 

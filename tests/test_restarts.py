@@ -82,3 +82,21 @@ def test_repeated_batch_of_revenue_counts_once(spark, tmp_path):
         revenue_stream.add_batch(stragglers, 2, sums, late)
     assert [tuple(r) for r in revenue_stream.totals(spark, sums).collect()] == [("pet", 2024, 1, Decimal("7.00"), 3)]
     assert [r.line_id for r in spark.read.parquet(late).collect()] == [4]
+
+
+def test_refresh_looks_up_old_images_once(spark, tmp_path, monkeypatch):
+    state, panel, progress = (str(tmp_path / x) for x in ("state", "panel", "progress"))
+    panel_refresh.build(spark, spark.createDataFrame([_line(i, "10", "a") for i in range(5)], LINE_SCHEMA), state, panel)
+    found, look_up = spark.sparkContext.accumulator(0), panel_refresh._counted
+
+    @F.udf("long")
+    def seen(line_id):
+        found.add(1)
+        return line_id
+
+    monkeypatch.setattr(panel_refresh, "_counted", lambda *args: look_up(*args).withColumn(
+        "line_id", seen.asNondeterministic()("line_id")))
+    events = spark.createDataFrame([_moved(i + 1, i, 3, "b") for i in range(3)], ORDER_CHANGE_SCHEMA)
+    panel_refresh.refresh(spark, events, state, panel, progress)
+    assert found.value == 3
+    assert [(r.category, r.n_orders) for r in panel_refresh.panel(spark, panel).orderBy("category").collect()] == [("a", 2), ("b", 3)]
