@@ -141,3 +141,9 @@ def test_state_table_merge_is_order_free_and_idempotent(spark):
     b = sorted(map(tuple, state_table.current(spark, split).collect()))
     assert a == b
     assert [r[0] for r in a] == [1, 3, 4, 5, 8]
+
+
+def test_each_export_value_is_cut_out_once(spark):
+    lines = spark.createDataFrame([("a.csv", 1, ",".join(exports.REQUIRED))], "file_name string, line_no int, line string")
+    plan = exports.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("element_at(fields") <= 2 * len(exports.REQUIRED)
