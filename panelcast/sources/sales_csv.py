@@ -166,14 +166,24 @@ def raw_records(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES
         + ", ".join(f"{h} string" for h, _, _ in COLUMNS))
 
 
-def _typed(name: str, kind: str) -> tuple[Column, Column]:
-    """The typed value of a text column, and whether a value is there but isn't valid."""
-    text = F.when(~F.col(name).isin(MISSING), F.col(name))
+def _typed(text: Column, kind: str) -> Column:
+    """The typed value of a text; null if it isn't valid."""
     if kind == "string":
-        return text, F.lit(False)
+        return text
     plain = F.regexp_replace(text, r"\.0+$", "") if kind in ("int", "bigint") else text
-    value = F.when(text.rlike(PATTERNS[kind]), plain.try_cast(kind))
-    return value, text.isNotNull() & value.isNull()
+    return F.when(text.rlike(PATTERNS[kind]), plain.try_cast(kind))
+
+
+def typed_records(raw: DataFrame) -> DataFrame:
+    """Records with their typed values, and the reason if one is to be set aside."""
+    # Step by step, so that each value is checked and parsed once per record.
+    texts = F.transform(F.array(*[F.col(header) for header, _, _ in COLUMNS]), lambda v: F.when(~v.isin(MISSING), v))
+    data = raw.withColumn("texts", texts)
+    data = data.withColumns({name: _typed(F.col("texts")[i], kind) for i, (_, name, kind) in enumerate(COLUMNS)})
+    reasons = [F.when(F.col("surplus"), F.lit("surplus fields")),
+               *[F.when(F.col("texts")[i].isNotNull() & F.col(name).isNull(), F.lit(f"invalid {name}"))
+                 for i, (_, name, _) in enumerate(COLUMNS)]]
+    return data.withColumn("reason", F.coalesce(*reasons)).drop("texts")
 
 
 def ingest(spark: SparkSession, folder: str, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -182,13 +192,14 @@ def ingest(spark: SparkSession, folder: str, root: str, range_bytes: int = RANGE
     Writes ``orders`` (returned), ``set_aside`` (file, record number, reason and the
     fields as text) and ``rejected_files`` (file and missing column).
     """
-    raw = write_table(raw_records(spark, folder, range_bytes), f"{root}/records")
-    typed = {name: _typed(header, kind) for header, name, kind in COLUMNS}
-    reasons = [F.when(F.col("surplus"), F.lit("surplus fields")),
-               *[F.when(bad, F.lit(f"invalid {name}")) for name, (_, bad) in typed.items()]]
-    data = raw.where(F.col("missing_column").isNull()).withColumn("reason", F.coalesce(*reasons))
-    write_table(raw.where(F.col("missing_column").isNotNull()).select("file_name", "missing_column"),
+    fields, names = [header for header, _, _ in COLUMNS], [name for _, name, _ in COLUMNS]
+    # Only records that are set aside keep their fields as text.
+    data = write_table(typed_records(raw_records(spark, folder, range_bytes)).select(
+        "file_name", "record", "missing_column", "reason", *names,
+        *[F.when(F.col("reason").isNotNull(), F.col(header)).alias(header) for header in fields]), f"{root}/records")
+    write_table(data.where(F.col("missing_column").isNotNull()).select("file_name", "missing_column"),
                 f"{root}/rejected_files")
-    write_table(data.where(F.col("reason").isNotNull()).drop("missing_column", "surplus"), f"{root}/set_aside")
-    return write_table(data.where(F.col("reason").isNull())
-                       .select(*[value.alias(name) for name, (value, _) in typed.items()]), f"{root}/orders")
+    found = data.where(F.col("missing_column").isNull())
+    write_table(found.where(F.col("reason").isNotNull()).select("file_name", "record", *fields, "reason"),
+                f"{root}/set_aside")
+    return write_table(found.where(F.col("reason").isNull()).select(*names), f"{root}/orders")

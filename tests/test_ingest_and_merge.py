@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import merge, state_table
 from panelcast.sources import exports
 from panelcast.sources.tables import ORDER_CHANGE_SCHEMA
+from tests.generated_code import longest_method
 
 HEADER = "order_id,order_date,year,month,category,net_revenue,ticket,margin_pct,quantity"
 
@@ -19,6 +20,11 @@ def export_lines(spark, files):
     return spark.createDataFrame(rows, "file_name string, line_no int, line string")
 
 
+def test_export_lines_are_parsed_by_compiled_code(spark):
+    lines = export_lines(spark, {"a.csv": [HEADER, "PD-1,2024-01-05,2024,1,x,1,1,1,1"]})
+    assert longest_method(exports.classify_lines(lines)) < 8000
+
+
 def test_export_parsing_rules(spark):
     # Made-up export files with deliberately broken lines.
     files = {

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 
 from panelcast.sources import sales_csv
+from tests.generated_code import longest_method
 
 HEADER = "vendedor,mes,ano,data,pedido_id,categoria,receita_liquida,ticket_medio,margem_pct,qtd_itens"
 
@@ -43,3 +44,8 @@ def test_large_files_are_read_in_ranges(spark, tmp_path):
     assert len(whole) == 3 * 120 + 2
     for size in (37, 400):
         assert sorted(map(str, sales_csv.raw_records(spark, f"file://{folder}", size).collect())) == whole
+
+
+def test_records_are_typed_by_compiled_code(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + "\nAna,1,2024,2024-01-31,P1,x,1,1,1,1\n")
+    assert longest_method(sales_csv.typed_records(sales_csv.raw_records(spark, f"file://{tmp_path}"))) < 8000
